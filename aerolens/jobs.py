@@ -12,8 +12,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerolens.config import new_work_dir
+from aerolens.functions.timeparts import utc_day
+from aerolens.plans import approx as ap
+from aerolens.plans import audits as au
 from aerolens.plans import enrich as en
 from aerolens.plans import indicators as ind
+from aerolens.plans import network as nw
+from aerolens.plans import reports as rp
 from aerolens.sources import flights as fl
 from aerolens.sources import lookups as lk
 
@@ -149,3 +155,138 @@ def airport_imbalance_one_sided(spark: SparkSession, tables_dir: str) -> DataFra
 
 def fleet_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ind.fleet_usage(enriched_table(spark, tables_dir))
+
+
+# Daily and per-flight reports.
+
+def route_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.route_popularity(flights_table(spark, tables_dir))
+
+
+def airport_daily_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.airport_daily_movements(flights_table(spark, tables_dir))
+
+
+def busiest_airports_daily_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.busiest_airports_daily_rank(flights_table(spark, tables_dir))
+
+
+def daily_airline_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.daily_airline_flights(flights_table(spark, tables_dir))
+
+
+def airline_country_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    best = en.with_best_airline(en.prepared_flights(flights_table(spark, tables_dir)), airlines_table(spark, tables_dir))
+    return rp.airline_country_activity(best)
+
+
+def continent_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.continent_flow_matrix(enriched_table(spark, tables_dir))
+
+
+def aircraft_model_by_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.aircraft_model_by_continent(enriched_table(spark, tables_dir))
+
+
+def route_distance_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.route_distance_catalog(en.route_rows(flights_table(spark, tables_dir), airports_table(spark, tables_dir)))
+
+
+def flight_leg_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.flight_leg_summary(flights_table(spark, tables_dir))
+
+
+def track_length_per_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.track_length_per_flight(flights_table(spark, tables_dir))
+
+
+def snapshot_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.snapshot_activity(flights_table(spark, tables_dir))
+
+
+def snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.snapshot_gaps(flights_table(spark, tables_dir))
+
+
+def airframe_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.airframe_utilization(flights_table(spark, tables_dir))
+
+
+def airline_hub_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.airline_hub_share(flights_table(spark, tables_dir))
+
+
+def emergency_squawk_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.emergency_squawk_events(flights_table(spark, tables_dir))
+
+
+def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.late_row_report(flights_table(spark, tables_dir))
+
+
+def stale_position_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.stale_position_report(flights_table(spark, tables_dir))
+
+
+# Audits.
+
+def unmatched_codes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.unmatched_codes_report(
+        flights_table(spark, tables_dir), airports_table(spark, tables_dir),
+        aircraft_table(spark, tables_dir), airlines_table(spark, tables_dir),
+    )
+
+
+def lookup_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.lookup_key_duplicates(
+        airports_table(spark, tables_dir), aircraft_table(spark, tables_dir), airlines_table(spark, tables_dir)
+    )
+
+
+def fanout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.fanout_audit(
+        flights_table(spark, tables_dir), airports_table(spark, tables_dir),
+        aircraft_table(spark, tables_dir), airlines_table(spark, tables_dir),
+    )
+
+
+def endpoint_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return au.endpoint_value_profile(flights_table(spark, tables_dir), airports_table(spark, tables_dir))
+
+
+def implausible_position_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine implausible rows into a table of their own and return it."""
+    target = new_work_dir(spark, "implausible_quarantine")
+    rows = au.implausible_rows(flights_table(spark, tables_dir))
+    rows.withColumn("snapshot_date", utc_day("snapshot_ts")).write.mode("overwrite").partitionBy(
+        "snapshot_date"
+    ).parquet(target)
+    return spark.read.parquet(target).select("id", "snapshot_ts", "reason")
+
+
+# Estimates.
+
+def approx_distinct_flights_per_airline_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ap.approx_distinct_flights_per_airline_day(flights_table(spark, tables_dir))
+
+
+def approx_distance_quantiles_by_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ap.approx_distance_quantiles_by_continent(enriched_table(spark, tables_dir))
+
+
+def approx_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ap.approx_top_routes(flights_table(spark, tables_dir))
+
+
+# Route network.
+
+def route_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nw.route_network_components(flights_table(spark, tables_dir))
+
+
+def airport_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nw.airport_pagerank(flights_table(spark, tables_dir))
+
+
+def hop_count_from_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nw.hop_count_from_hub(flights_table(spark, tables_dir))
