@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolens.config import new_work_dir
 from aerolens.functions.timeparts import utc_day
@@ -18,8 +19,13 @@ from aerolens.plans import approx as ap
 from aerolens.plans import audits as au
 from aerolens.plans import enrich as en
 from aerolens.plans import indicators as ind
+from aerolens.plans import incremental as inc
 from aerolens.plans import network as nw
+from aerolens.plans import publish as pb
 from aerolens.plans import reports as rp
+from aerolens.schemas import ARCHIVED_LINES_SCHEMA, ENRICHED_COLUMNS
+from aerolens.sources import archive as ar
+from aerolens.sources import raw_zone as rz
 from aerolens.sources import flights as fl
 from aerolens.sources import lookups as lk
 
@@ -290,3 +296,158 @@ def airport_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hop_count_from_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nw.hop_count_from_hub(flights_table(spark, tables_dir))
+
+
+# Archived raw zone (text lines).
+
+def archived_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.schema(ARCHIVED_LINES_SCHEMA).parquet(_path(tables_dir, "archived_lines"))
+
+
+def raw_zone_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the archive, store typed rows by tech_day and quarantined lines apart; return the rows."""
+    classified = ar.classified_lines(archived_lines_table(spark, tables_dir))
+    work = new_work_dir(spark, "raw_zone_readback")
+    ar.parsed_rows(classified).write.mode("overwrite").partitionBy("tech_day").parquet(f"{work}/rows")
+    ar.quarantined_lines(classified).write.mode("overwrite").parquet(f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/rows").select(*ar.PARSED_COLUMNS)
+
+
+def archive_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "archive_line_quarantine")
+    ar.archive_line_quarantine(archived_lines_table(spark, tables_dir)).write.mode("overwrite").parquet(work)
+    return spark.read.parquet(work)
+
+
+def archive_snapshot_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ar.archive_snapshot_inventory(archived_lines_table(spark, tables_dir))
+
+
+def archive_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ar.archive_schema_drift(archived_lines_table(spark, tables_dir))
+
+
+# Raw zone of the live feed.
+
+def ingest_snapshots_to_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "raw_zone")
+    return rz.ingest_snapshots(spark, flights_table(spark, tables_dir), root)
+
+
+# Day range read back by the sample range job (inclusive, UTC).
+SAMPLE_FIRST_DAY, SAMPLE_LAST_DAY = "2026-03-03", "2026-03-04"
+
+
+def raw_zone_date_range_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "raw_zone")
+    rz.write_raw_zone(flights_table(spark, tables_dir), root)
+    return rz.raw_zone_date_range(spark, root, SAMPLE_FIRST_DAY, SAMPLE_LAST_DAY)
+
+
+# Publishing.
+
+def _stored_enriched(spark: SparkSession, tables_dir: str, work: str, flights: DataFrame | None = None) -> DataFrame:
+    """Enrich once, store by snapshot date, and return the stored table."""
+    fl_df = flights_table(spark, tables_dir) if flights is None else flights
+    wide = en.enrich_wide(fl_df, airports_table(spark, tables_dir), aircraft_table(spark, tables_dir), airlines_table(spark, tables_dir))
+    pb.write_enriched(wide, f"{work}/enriched")
+    return spark.read.parquet(f"{work}/enriched").drop("snapshot_date")
+
+
+def enrich_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrich, store partitioned by snapshot date, and return the stored rows."""
+    work = new_work_dir(spark, "enrich_flights")
+    return _stored_enriched(spark, tables_dir, work).select(*ENRICHED_COLUMNS)
+
+
+def staged_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    result = ind.mean_distance_by_continent(enriched_table(spark, tables_dir))
+    target = new_work_dir(spark, "staging") + "/mean_distance_by_continent"
+    return pb.staged_publish(spark, result, pb.MEAN_DISTANCE_STAGING_SCHEMA, target)
+
+
+def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "quality_gate")
+    enriched = _stored_enriched(spark, tables_dir, work)
+    return pb.quality_gate(enriched, pb.compute_indicators(enriched))
+
+
+def indicator_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = new_work_dir(spark, "indicator_history")
+    at = DEFAULT_COMPUTED_AT
+    result = ind.top_airline(enriched_table(spark, tables_dir))
+    return pb.indicator_history(spark, result, at, target, at.date(), at.hour)
+
+
+def indicator_run_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "indicator_run_all")
+    enriched = _stored_enriched(spark, tables_dir, work)
+    return pb.publish_indicators(spark, enriched, DEFAULT_COMPUTED_AT, f"{work}/published")
+
+
+def latest_snapshot(flights: DataFrame):
+    return flights.agg(F.max("snapshot_ts")).first()[0]
+
+
+def snapshot_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job for the latest snapshot: archive, enrich, indicators, gate, publish."""
+    flights = flights_table(spark, tables_dir)
+    snapshot = latest_snapshot(flights)
+    work = new_work_dir(spark, "snapshot_etl_run")
+    return pb.snapshot_etl(spark, flights, airports_table(spark, tables_dir), aircraft_table(spark, tables_dir),
+                           airlines_table(spark, tables_dir), snapshot, DEFAULT_COMPUTED_AT, work)
+
+
+# Incremental loads.
+
+LANDING_STEP = dt.timedelta(hours=24)
+
+
+def incremental_flight_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    flights = flights_table(spark, tables_dir)
+    root = new_work_dir(spark, "bronze")
+    cutoffs = inc.landing_cutoffs(flights, LANDING_STEP)
+    return inc.incremental_flight_load(spark, flights, root, cutoffs + cutoffs[-1:])
+
+
+def flight_state_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    flights = flights_table(spark, tables_dir)
+    root = new_work_dir(spark, "flight_state")
+    cutoffs = inc.landing_cutoffs(flights, LANDING_STEP)
+    return inc.flight_state_merge(spark, flights, root, cutoffs + cutoffs[-1:])
+
+
+def enriched_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    flights = flights_table(spark, tables_dir)
+    lookups = (airports_table(spark, tables_dir), aircraft_table(spark, tables_dir), airlines_table(spark, tables_dir))
+    root = new_work_dir(spark, "enriched_refresh")
+    for c in inc.landing_cutoffs(flights, LANDING_STEP):
+        inc.refresh_enriched_run(spark, flights, *lookups, root, c)
+    return inc.read_enriched_table(spark, root, ENRICHED_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for the jobs whose parameters are fixed above.
+_COMPUTED_AT_SQL = "TIMESTAMPTZ '2026-03-09 06:30:00+00'"
+
+RAW_ZONE_DATE_RANGE_READ_SQL = rz.date_range_sql(SAMPLE_FIRST_DAY, SAMPLE_LAST_DAY)
+
+INDICATOR_HISTORY_SQL = f"SELECT *, {_COMPUTED_AT_SQL} AS computed_at FROM ({ind.TOP_AIRLINE_SQL}) r"
+
+_INDICATOR_SQL = {
+    "top_airline": ind.TOP_AIRLINE_SQL,
+    "top_regional_airline": ind.TOP_REGIONAL_AIRLINE_SQL,
+    "longest_active_flight": ind.LONGEST_ACTIVE_FLIGHT_SQL,
+    "mean_distance_by_continent": ind.MEAN_DISTANCE_BY_CONTINENT_SQL,
+    "top_aircraft_model": ind.TOP_AIRCRAFT_MODEL_SQL,
+    "top_models_per_airline": ind.TOP_MODELS_PER_AIRLINE_SQL,
+    "airport_imbalance": ind.AIRPORT_IMBALANCE_SQL,
+}
+
+INDICATOR_RUN_ALL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS indicator, snapshot_ts, count(*) AS n_rows, {_COMPUTED_AT_SQL} AS computed_at "
+    f"FROM ({sql}) r GROUP BY snapshot_ts"
+    for name, sql in _INDICATOR_SQL.items()
+)
+
+SNAPSHOT_ETL_RUN_SQL = f"""SELECT * FROM ({INDICATOR_RUN_ALL_SQL}) a
+WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM flights)"""

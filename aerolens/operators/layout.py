@@ -1,0 +1,26 @@
+"""Output layout: cluster rows by their target partition before a partitioned write."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aerolens.config import broadcast_if_small
+
+
+def cluster_for_write(df: DataFrame, partition_cols: Sequence[str], rows_per_file: int = 1_000_000, spread_col: str = "id") -> DataFrame:
+    """Repartition so each output partition is written by ``ceil(rows / rows_per_file)`` tasks.
+
+    Without this, every task writes one file into every partition it holds
+    rows for (tasks × partitions small files). Row counts per output
+    partition come from a small aggregate joined back by broadcast after a
+    size check; rows of a large partition are spread by a hash of
+    ``spread_col``.
+    """
+    cols = list(partition_cols)
+    writers = df.groupBy(*cols).agg(F.greatest(F.ceil(F.count("*") / F.lit(rows_per_file)), F.lit(1)).alias("_writers"))
+    joined = df.join(broadcast_if_small(writers), cols, "left")
+    spread = F.pmod(F.xxhash64(spread_col), F.col("_writers"))
+    return joined.repartition(*[F.col(c) for c in cols], spread).drop("_writers").select(*df.columns)
