@@ -14,6 +14,7 @@ closes windows and sessions) and is dropped before any output.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from aerolens.functions.codes import EMERGENCY_SQUAWKS, is_usable_code
 from aerolens.functions.timeparts import delay_seconds, more_than_an_hour_after, utc_day
 from aerolens.operators.upsert_log import UpsertLog
 from aerolens.schemas import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
-from aerolens.sources.flights import clean_flights
+from aerolens.sources.flights import usable_endpoint
 
 WATERMARK = "48 hours"
 KEY = ["id", "snapshot_ts"]
@@ -38,8 +39,16 @@ def flight_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
     )
 
 
-def _events(stream: DataFrame, watermark: str, column: str = "snapshot_ts") -> DataFrame:
-    return stream.withWatermark(column, watermark).where(F.col("id").isNotNull())
+# Heartbeats are dropped by a predicate that names the event-time column:
+# Catalyst keeps such predicates above the watermark node, so heartbeats still
+# advance the watermark (a plain ``id IS NOT NULL`` would be pushed below it).
+_BEFORE_ANY_EVENT = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _events(stream: DataFrame, watermark: str, column: str = "snapshot_ts", condition=None) -> DataFrame:
+    """Rows after the watermark node, heartbeats and rows failing ``condition`` dropped."""
+    keep = F.col("id").isNotNull() if condition is None else F.col("id").isNotNull() & condition
+    return stream.withWatermark(column, watermark).where(keep | (F.col(column) < F.lit(_BEFORE_ANY_EVENT)))
 
 
 def _deduped(stream: DataFrame, watermark: str) -> DataFrame:
@@ -83,7 +92,7 @@ def airline_airborne_hourly(stream: DataFrame, sink: str, checkpoint: str, water
 
 def airport_movements_hourly(stream: DataFrame, sink: str, checkpoint: str, watermark: str = WATERMARK) -> StreamingQuery:
     """Hourly distinct departing and arriving flights per airport code."""
-    rows = clean_flights(_events(stream, watermark))
+    rows = _events(stream, watermark, condition=usable_endpoint("origin_airport_iata") & usable_endpoint("destination_airport_iata"))
     ends = rows.select(
         "snapshot_ts", "id",
         F.explode(F.array(
