@@ -15,19 +15,20 @@ SNAP = "snapshot_ts"
 
 # Plausibility rules in the order they are tested; a row reports the first it breaks.
 IMPLAUSIBLE_RULES = [
-    ("position_range", ~F.col("latitude").between(-90, 90) | ~F.col("longitude").between(-180, 180)),
-    ("null_island", (F.col("latitude") == 0) & (F.col("longitude") == 0)),
-    ("speed", F.col("ground_speed") > 800),
-    ("altitude", (F.col("altitude") < -2000) | (F.col("altitude") > 60000)),
-    ("heading", ~F.col("heading").between(0, 359)),
+    ("position_range", lambda: ~F.col("latitude").between(-90, 90) | ~F.col("longitude").between(-180, 180)),
+    ("null_island", lambda: (F.col("latitude") == 0) & (F.col("longitude") == 0)),
+    ("speed", lambda: F.col("ground_speed") > 800),
+    ("altitude", lambda: (F.col("altitude") < -2000) | (F.col("altitude") > 60000)),
+    ("heading", lambda: ~F.col("heading").between(0, 359)),
 ]
 
 
 def first_broken_rule(rules=None):
+    """Name of the first rule a row breaks, or NULL. Rules are (name, condition factory)."""
     rules = IMPLAUSIBLE_RULES if rules is None else rules
     expr = None
-    for name, cond in rules:
-        cond = F.coalesce(cond, F.lit(False))
+    for name, make in rules:
+        cond = F.coalesce(make(), F.lit(False))
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr
 
