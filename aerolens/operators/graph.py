@@ -2,9 +2,11 @@
 
 Each round is a join of the edge list with the current per-node state and
 a hash aggregation; only scalars (a convergence measure, a dangling mass)
-return to the driver between rounds. State is checkpointed to the shared
-checkpoint folder every few rounds, so lineage stays short and a lost
-executor recomputes at most those rounds.
+return to the driver between rounds. Each round reads the previous state
+twice (to propagate and to compare), so an uncut plan would double every
+round; state is therefore checkpointed (reliably, to the shared checkpoint
+folder) every round or two, which also bounds what a lost executor
+recomputes.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ def _cut(df: DataFrame, round_no: int, every: int) -> DataFrame:
     return df.cache()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 4, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 2, max_rounds: int = 1000) -> DataFrame:
     """Label each node with the smallest node of its undirected component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``. Minimum
@@ -38,6 +40,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
         new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
         new = _cut(new, r, checkpoint_every)
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
+        labels.unpersist()
         labels = new
         if changed == 0:
             break
@@ -46,7 +49,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-    max_rounds: int = 500, checkpoint_every: int = 10,
+    max_rounds: int = 500, checkpoint_every: int = 1,
 ) -> DataFrame:
     """PageRank with weighted edges and uniform redistribution of dangling mass.
 
@@ -79,6 +82,7 @@ def pagerank(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm"),
         ).first()
+        state.unpersist()
         state = new.drop("old")
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
@@ -86,7 +90,7 @@ def pagerank(
     return state.select("node", "rank")
 
 
-def bfs_hops(start: str, edges: DataFrame, checkpoint_every: int = 4, max_rounds: int = 100000) -> DataFrame:
+def bfs_hops(start: str, edges: DataFrame, checkpoint_every: int = 2, max_rounds: int = 100000) -> DataFrame:
     """Fewest directed edges from ``start`` to every reachable node: (node, hops)."""
     spark = edges.sparkSession
     edges = _cut(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct(), 0, 1)

@@ -36,6 +36,11 @@ def landing_cutoffs(flights: DataFrame, step: dt.timedelta) -> list[dt.datetime]
     return out or [hi]
 
 
+def _not_after(cutoff: dt.datetime, last: dt.datetime) -> bool:
+    """``cutoff <= last``; naive values are local time, as PySpark returns them."""
+    return cutoff.timestamp() <= last.timestamp()
+
+
 def _landed(flights: DataFrame, after: dt.datetime | None, cutoff: dt.datetime) -> DataFrame:
     cond = F.col("ingested_at") <= F.lit(cutoff)
     if after is not None:
@@ -59,7 +64,7 @@ def load_bronze_run(spark: SparkSession, flights: DataFrame, root: str, cutoff:
     """
     log = CommitLog(spark, root)
     last = log.last()
-    if last is not None and cutoff <= last["cutoff"]:
+    if last is not None and _not_after(cutoff, last["cutoff"]):
         return {"run": last["run"], "rows_read": 0, "rows_added": 0, "skipped": True}
     run = 1 if last is None else last["run"] + 1
     batch = _landed(flights, None if last is None else last["cutoff"], cutoff)
@@ -106,7 +111,7 @@ def merge_state_run(spark: SparkSession, flights: DataFrame, root: str, cutoff:
     store = state_store(spark, root)
     recs = store.committed_runs()
     last = recs[-1] if recs else None
-    if last is not None and cutoff <= last["cutoff"]:
+    if last is not None and _not_after(cutoff, last["cutoff"]):
         return {"run": last["run"], "skipped": True}
     run = 1 if last is None else last["run"] + 1
     store.upsert(_landed(flights, None if last is None else last["cutoff"], cutoff), run, cutoff, compact_every)
@@ -136,7 +141,7 @@ def refresh_enriched_run(
     """
     log = CommitLog(spark, root)
     last = log.last()
-    if last is not None and cutoff <= last["cutoff"]:
+    if last is not None and _not_after(cutoff, last["cutoff"]):
         return {"run": last["run"], "skipped": True}
     run = 1 if last is None else last["run"] + 1
     new_rows = _landed(flights, None if last is None else last["cutoff"], cutoff)
