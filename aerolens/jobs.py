@@ -20,6 +20,7 @@ from aerolens.plans import audits as au
 from aerolens.plans import enrich as en
 from aerolens.plans import indicators as ind
 from aerolens.plans import incremental as inc
+from aerolens.plans import models as md
 from aerolens.plans import network as nw
 from aerolens.plans import publish as pb
 from aerolens.plans import reports as rp
@@ -451,3 +452,9 @@ INDICATOR_RUN_ALL_SQL = "\nUNION ALL\n".join(
 
 SNAPSHOT_ETL_RUN_SQL = f"""SELECT * FROM ({INDICATOR_RUN_ALL_SQL}) a
 WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM flights)"""
+
+
+# Models.
+
+def destination_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return md.destination_imputation(flights_table(spark, tables_dir), airports_table(spark, tables_dir))

@@ -267,3 +267,23 @@ def test_history_rerun_replaces_only_its_run(spark, scratch):
     out = pb.indicator_history(spark, result, at1, target, at1.date(), 6)
     assert out.count() == 2
     assert pb.indicator_history(spark, result, at1, target, at1.date(), 7).count() == 0
+
+
+def test_destination_imputation_beats_origin_only_baseline_on_held_out_rows(spark, small_dir):
+    from aerolens import jobs
+    from aerolens.plans import models as md
+
+    flights = jobs.flights_table(spark, small_dir)
+    airports = jobs.airports_table(spark, small_dir)
+    rows = flights.dropDuplicates(["id", "snapshot_ts"]).where(
+        (F.col("on_ground") == 0) & ~md.missing_destination() & ~md.missing_destination("origin_airport_iata"))
+    held = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
+    known, test = rows.where(~held), rows.where(held)
+    pred = md.impute_destinations(known, test.drop("destination_airport_iata"), airports)
+    joined = pred.join(test.select("id", "snapshot_ts", "destination_airport_iata"), ["id", "snapshot_ts"])
+    n = test.count()
+    hits = joined.where(F.col("predicted_destination_iata") == F.col("destination_airport_iata")).count()
+    _, by_origin = md.route_model(known)
+    top = by_origin.groupBy("origin_airport_iata").agg(F.max_by("destination_airport_iata", "n").alias("guess"))
+    base = test.join(top, "origin_airport_iata").where(F.col("guess") == F.col("destination_airport_iata")).count()
+    assert n > 0 and hits / n >= base / n
