@@ -458,3 +458,7 @@ WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM flights)"""
 
 def destination_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return md.destination_imputation(flights_table(spark, tables_dir), airports_table(spark, tables_dir))
+
+
+def remaining_time_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return md.remaining_time_estimate(flights_table(spark, tables_dir), airports_table(spark, tables_dir))

@@ -54,6 +54,7 @@ def score_candidates(targets: DataFrame, model: DataFrame, keys: list[str], poin
 
 def impute_destinations(known: DataFrame, targets: DataFrame, airports: DataFrame) -> DataFrame:
     """Best destination per target row (id, snapshot_ts) from the route model."""
+    targets = targets.drop("destination_airport_iata")
     by_airline, by_origin = route_model(known)
     points = airport_points(airports)
     first = score_candidates(targets, by_airline, ["airline_icao", "origin_airport_iata"], points, "airline_origin")
@@ -78,3 +79,53 @@ def destination_imputation(flights: DataFrame, airports: DataFrame) -> DataFrame
     known = rows.where(~missing_destination())
     targets = rows.where(missing_destination() & (F.col("on_ground") == 0))
     return impute_destinations(known, targets, airports)
+
+
+REMAINING_FEATURES = ["dist_km", "hours_at_speed", "ground_speed", "altitude", "vertical_speed"]
+
+
+def track_rows(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Airborne de-repeated rows with distance to the destination airport and minutes to the track's last report."""
+    from aerolens.functions.geo import haversine_km
+
+    rows = distinct_flight_rows(flights)
+    last = rows.groupBy("id").agg(F.max("snapshot_ts").alias("last_seen"))
+    air = rows.where(F.col("on_ground") == 0).join(last, "id").join(
+        broadcast_if_small(airport_points(airports)), "destination_airport_iata"
+    )
+    dist = haversine_km("latitude", "longitude", "dlat", "dlon")
+    speed_kmh = F.greatest(F.col("ground_speed") * F.lit(1.852), F.lit(100.0))
+    return air.withColumns({
+        "dist_km": dist,
+        "hours_at_speed": dist / speed_kmh,
+        "minutes_left": (F.unix_seconds("last_seen") - F.unix_seconds("snapshot_ts")) / 60.0,
+    }).where(F.col("dist_km").isNotNull())
+
+
+def fit_remaining_time(train: DataFrame):
+    """Distributed least-squares fit of minutes left on the track features."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    assembler = VectorAssembler(inputCols=REMAINING_FEATURES, outputCol="features", handleInvalid="skip")
+    model = LinearRegression(featuresCol="features", labelCol="minutes_left", regParam=0.01).fit(assembler.transform(train))
+    return assembler, model
+
+
+def remaining_time_estimate(flights: DataFrame, airports: DataFrame, finished_margin_minutes: int = 60) -> DataFrame:
+    """Minutes until the last report for each still-tracked airborne flight's latest row.
+
+    Tracks whose last report is more than ``finished_margin_minutes`` before
+    the newest snapshot are finished and train the model; the latest row of
+    every other flight is scored.
+    """
+    rows = track_rows(flights, airports)
+    newest = flights.agg(F.max("snapshot_ts")).first()[0]
+    if newest is None:
+        return flights.sparkSession.createDataFrame([], "id STRING, snapshot_ts TIMESTAMP, remaining_minutes_est DOUBLE")
+    cutoff = F.lit(newest) - F.expr(f"INTERVAL {int(finished_margin_minutes)} MINUTES")
+    finished = rows.where(F.col("last_seen") < cutoff)
+    live = rows.where((F.col("last_seen") >= cutoff) & (F.col("snapshot_ts") == F.col("last_seen")))
+    assembler, model = fit_remaining_time(finished)
+    scored = model.transform(assembler.transform(live))
+    return scored.select("id", "snapshot_ts", F.greatest(F.col("prediction"), F.lit(0.0)).alias("remaining_minutes_est"))

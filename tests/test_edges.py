@@ -287,3 +287,20 @@ def test_destination_imputation_beats_origin_only_baseline_on_held_out_rows(spar
     top = by_origin.groupBy("origin_airport_iata").agg(F.max_by("destination_airport_iata", "n").alias("guess"))
     base = test.join(top, "origin_airport_iata").where(F.col("guess") == F.col("destination_airport_iata")).count()
     assert n > 0 and hits / n >= base / n
+
+
+def test_remaining_time_model_beats_mean_on_held_out_tracks(spark, small_dir):
+    from aerolens import jobs
+    from aerolens.plans import models as md
+
+    rows = md.track_rows(jobs.flights_table(spark, small_dir), jobs.airports_table(spark, small_dir))
+    newest = rows.agg(F.max("last_seen")).first()[0]
+    finished = rows.where(F.col("last_seen") < F.lit(newest) - F.expr("INTERVAL 60 MINUTES"))
+    held = F.pmod(F.xxhash64("id"), F.lit(4)) == 0
+    train, test = finished.where(~held), finished.where(held)
+    assembler, model = md.fit_remaining_time(train)
+    pred = model.transform(assembler.transform(test))
+    mean = train.agg(F.avg("minutes_left")).first()[0]
+    mae = pred.agg(F.avg(F.abs(F.col("prediction") - F.col("minutes_left")))).first()[0]
+    base = test.agg(F.avg(F.abs(F.lit(mean) - F.col("minutes_left")))).first()[0]
+    assert mae < base
