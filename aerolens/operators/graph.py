@@ -5,8 +5,8 @@ a hash aggregation; only scalars (a convergence measure, a dangling mass)
 return to the driver between rounds. Each round reads the previous state
 twice (to propagate and to compare), so an uncut plan would double every
 round; state is therefore checkpointed (reliably, to the shared checkpoint
-folder) every round or two, which also bounds what a lost executor
-recomputes.
+folder) every round, which also bounds what a lost executor recomputes.
+No loop has a limit of rounds: each ends when its result is complete.
 """
 
 from __future__ import annotations
@@ -17,45 +17,58 @@ from pyspark.sql import functions as F
 from aerolens.config import ensure_checkpoint_dir
 
 
-def _cut(df: DataFrame, round_no: int, every: int) -> DataFrame:
-    if round_no % every == 0:
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df.cache()
+def _cut(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 2, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its undirected component.
 
-    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``. Minimum
-    labels propagate along edges until no label changes, which takes as many
-    rounds as the largest component's diameter. Returns (node, component).
+    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``. Every
+    round replaces the edges by links to the smallest known neighbour, first
+    for larger neighbours, then for smaller ones. Paths shrink by a constant
+    factor a round, so even a long chain settles in a logarithmic number of
+    rounds; the loop ends only when a round changes nothing. Null nodes are
+    left out. Returns (node, component).
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.where(F.col("src") != F.col("dst")).distinct()
-    und = _cut(und, 0, 1)
-    labels = _cut(nodes.select("node", F.col("node").alias("label")).distinct(), 0, 1)
-    for r in range(1, max_rounds + 1):
-        offers = und.join(labels, und.src == labels.node).select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        new = _cut(new, r, checkpoint_every)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    links = _cut(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+        .distinct()
+    )
+    before = None
+    while (state := tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())) != before:
+        before = state
+        links = _cut(_link_smaller(_link_larger(links)))
+    found = nodes.select("node").where("node is not null").distinct().join(links, F.col("node") == F.col("u"), "left")
+    return found.select("node", F.coalesce("v", "node").alias("component"))
+
+
+def _link_larger(links: DataFrame) -> DataFrame:
+    """Link the larger neighbours of every node to its smallest neighbour or itself."""
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _link_smaller(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    others = links.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return others.unionByName(least.withColumnRenamed("m", "v")).distinct()
 
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-    max_rounds: int = 500, checkpoint_every: int = 1,
 ) -> DataFrame:
     """PageRank with weighted edges and uniform redistribution of dangling mass.
 
     ``nodes`` has ``node``; ``edges`` has ``src``, ``dst`` and ``weight``.
     Iterates ``r(b) = (1-d)/N + d·(Σ r(a)·w(a,b)/W(a) + Σ_{W(a)=0} r(a)/N)``
-    until the L1 change falls below ``tol``. Returns (node, rank).
+    until the L1 change falls below ``tol``. The change shrinks by the factor
+    ``damping`` a round at least, so the loop ends for any ``damping`` below 1
+    and a ``tol`` above rounding noise. Returns (node, rank).
     """
     nodes = nodes.select("node").distinct()
     n = nodes.count()
@@ -63,13 +76,14 @@ def pagerank(
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     trans = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
-    trans = _cut(trans, 0, 1)
+    trans = _cut(trans)
     state = nodes.join(out_w, nodes.node == out_w.src, "left").select(
         "node", F.col("out_weight").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank")
     )
-    state = _cut(state, 0, 1)
+    state = _cut(state)
     dangling_mass = state.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for r in range(1, max_rounds + 1):
+    delta = float("inf")
+    while delta >= tol:
         contrib = trans.join(state.select(F.col("node").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
@@ -77,31 +91,24 @@ def pagerank(
             "node", "dangling", "old",
             (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
         )
-        new = _cut(new, r, checkpoint_every)
+        new = _cut(new)
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm"),
         ).first()
-        state.unpersist()
         state = new.drop("old")
-        dangling_mass = stats["dm"] or 0.0
-        if stats["delta"] < tol:
-            break
+        dangling_mass, delta = stats["dm"] or 0.0, stats["delta"]
     return state.select("node", "rank")
 
 
-def bfs_hops(start: str, edges: DataFrame, checkpoint_every: int = 2, max_rounds: int = 100000) -> DataFrame:
+def bfs_hops(start: str, edges: DataFrame) -> DataFrame:
     """Fewest directed edges from ``start`` to every reachable node: (node, hops)."""
-    spark = edges.sparkSession
-    edges = _cut(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct(), 0, 1)
-    visited = spark.createDataFrame([(start, 0)], "node STRING, hops INT")
-    frontier = visited.select("node")
-    for r in range(1, max_rounds + 1):
-        nxt = frontier.join(edges, frontier.node == edges.src).select(F.col("dst").alias("node")).distinct()
-        nxt = nxt.join(visited, "node", "left_anti")
-        nxt = _cut(nxt, r, checkpoint_every)
-        if nxt.limit(1).count() == 0:
-            break
-        visited = _cut(visited.unionByName(nxt.withColumn("hops", F.lit(r))), r, checkpoint_every)
-        frontier = nxt
+    edges = _cut(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    visited = edges.sparkSession.createDataFrame([(start, 0)], "node STRING, hops INT")
+    frontier, hops = visited.select("node"), 0
+    while frontier.limit(1).count():
+        hops += 1
+        reached = frontier.join(edges, frontier.node == edges.src).select(F.col("dst").alias("node")).distinct()
+        frontier = _cut(reached.join(visited, "node", "left_anti"))
+        visited = _cut(visited.unionByName(frontier.withColumn("hops", F.lit(hops))))
     return visited
