@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.llm import decontamination, mixing, neardup, sharding, toxicity
+from aerolens.llm import decontamination, mixing, neardup, quality, sharding, toxicity
+from aerolens.llm.tables import written
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +58,11 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of every document and whether the certified rules keep it."""
+    counts = written(quality.measured(_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")), "quality-counts")
+    labels = _table(spark, tables_dir, "labels").where("quality is not null").select("doc_id", "quality").dropDuplicates(["doc_id"])
+    cutoffs = quality.certify(counts.join(labels, "doc_id"), F.col("quality") == 1, "lang")
+    return quality.judge(counts, cutoffs, "lang").select("doc_id", *quality.COUNTS, "base_failed", "kept")
