@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolens.llm.tables import written
+from aerolens.llm.tables import maybe_among, written
 from aerolens.llm.words import mix, split_words, text_slices, windows
 from aerolens.operators.graph import connected_components
 
@@ -137,7 +137,9 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compare(parts: DataFrame, texts: DataFrame) -> DataFrame:
     """Verified links between the members of each part; ``parts`` has part (any columns), node and label."""
-    keyed = parts.select(F.xxhash64("part").alias("part"), "node", "label").join(texts, "node")
+    parts = written(parts.select(F.xxhash64("part").alias("part"), "node", "label"), "neardup-parts")
+    texts = maybe_among(texts, "node", parts, "node").where("maybe")
+    keyed = parts.join(texts, "node")
     placed = keyed.select("part", "node", "label", "text").repartition("part").sortWithinPartitions("part")
     return written(placed.mapInArrow(_linked, "src long, dst long"), "neardup-links")
 
@@ -163,7 +165,9 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     bands = sketched.join(first.select(F.col("node").alias("id"), "digest"), ["id", "digest"], "left_semi")
     bands = bands.select(F.col("id").alias("node"), F.explode("bands").alias("band"))
     heads = bands.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
-    stars = bands.join(heads, "band").where("node > head").select(F.col("node").alias("src"), F.col("head").alias("dst")).distinct()
+    heads = written(heads, "neardup-bands")
+    shared = maybe_among(bands, "band", heads, "band").where("maybe")
+    stars = shared.join(heads, "band").where("node > head").select(F.col("node").alias("src"), F.col("head").alias("dst")).distinct()
     stars = written(stars, "neardup-candidates")
     grouped = _components(stars).withColumnRenamed("component", "group")
     sizes = grouped.groupBy("group").agg(F.ceil(F.count("*") / PART_TEXTS).cast("int").alias("parts"))

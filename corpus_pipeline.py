@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.llm import decontamination, mixing, neardup, queries, sharding
-from aerolens.llm.tables import written
+from aerolens.llm.tables import maybe_among, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -21,8 +21,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near duplicates: the one with the smallest id."""
-    copies = neardup.near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = written(neardup.near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id"), "pipeline-copies")
+    split = maybe_among(docs, "doc_id", copies, "doc_id")
+    unsure = split.where("maybe").join(copies, "doc_id", "left_anti")
+    return split.where("not maybe").select(*docs.columns).union(unsure.select(*docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
