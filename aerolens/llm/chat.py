@@ -16,7 +16,8 @@ START, SEP, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 CONTROL = (START, SEP, END, "<|endoftext|>", "<|system|>", "<|user|>", "<|assistant|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 
 _TAILS = "|".join("\\Q" + c[1:] + "\\E" for c in CONTROL)
-_ANY = "|".join("\\Q" + c + "\\E" for c in CONTROL)
+#: The look ahead skips characters that start no control string, which are nearly all.
+_ANY = "(?=[<\\[])(?:" + "|".join("\\Q" + c + "\\E" for c in CONTROL) + ")"
 #: A control string, or one already escaped: backslashes after its first character.
 _ESCAPABLE = rf"([<\[])(?=\\*+(?:{_TAILS}))"
 _ESCAPED = rf"([<\[])\\(?=\\*+(?:{_TAILS}))"

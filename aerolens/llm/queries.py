@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.llm import decontamination, mixing, neardup, quality, sharding, toxicity
+from aerolens.llm import decontamination, language, mixing, neardup, pages, quality, sharding, toxicity, urls
 from aerolens.llm.tables import written
 
+#: Hosts and paths with a fixed verdict.
+URL_RULES = [
+    urls.Listed("allow", "org", "/"),
+    urls.Listed("block", "example.org", "/es/"),
+    urls.Listed("block", "example.org", "/en/1"),
+    urls.Listed("allow", "com", "/fr/"),
+    urls.Listed("block", "com", "/de/"),
+]
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -66,3 +75,23 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = _table(spark, tables_dir, "labels").where("quality is not null").select("doc_id", "quality").dropDuplicates(["doc_id"])
     cutoffs = quality.certify(counts.join(labels, "doc_id"), F.col("quality") == 1, "lang")
     return quality.judge(counts, cutoffs, "lang").select("doc_id", *quality.COUNTS, "base_failed", "kept")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on every page's URL, by the listed rules or by what their verdicts have in common."""
+    judged = urls.judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the documents is held out from training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", held_out)
+    model = language.train(docs.where("not held_out"), language.load_pieces())
+    return language.predict(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    found = pages.extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))

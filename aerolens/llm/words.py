@@ -20,6 +20,8 @@ SLICE_BYTES = 1 << 20
 LETTER_WORDS = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
 )
+#: Like LETTER_WORDS, but digits separate words.
+PURE_WORDS = bytes(32 if 48 <= c <= 57 else LETTER_WORDS[c] for c in range(256))
 #: Words are runs of anything but blank, tab, line feed, vertical tab, form feed and return.
 BLANK_WORDS = bytes(32 if c == 32 or 9 <= c <= 13 else c for c in range(256))
 
@@ -30,11 +32,14 @@ _LEAP = np.multiply.accumulate(np.full(1 << 16, 0xD1342543DE82EF95, np.uint64))
 
 
 class Words(NamedTuple):
-    """Words of several texts: the text each stands in, its hash, and each text's word count."""
+    """Words of several texts: the text each stands in, its hash, each text's word count, and the words' bytes."""
 
     doc: np.ndarray
     hash: np.ndarray
     per_doc: np.ndarray
+    data: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -62,7 +67,7 @@ def split_words(texts: list[bytes], table: bytes = LETTER_WORDS) -> Words:
     start, end = edges[::2], edges[1::2]
     bounds = np.cumsum([len(t) + 1 for t in texts])
     doc = np.searchsorted(bounds, start, "right")
-    return Words(doc, spans_hash(data, start, end), np.bincount(doc, minlength=len(texts)))
+    return Words(doc, spans_hash(data, start, end), np.bincount(doc, minlength=len(texts)), data, start, end)
 
 
 def windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
