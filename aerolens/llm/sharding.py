@@ -40,10 +40,14 @@ def permutation(spark: SparkSession, n: int, seed: int):
     left = max(isqrt(max(n, 1) - 1) + 1, 1)
     right = max(-(-n // left), 1)
     once = lambda x: _permuted(x, left, right, seed)
-    walks, outside = 0, spark.range(n, left * right).select(F.col("id").alias("x"))
-    while (left * right > n) and outside.limit(1).count():
-        walks += 1
+    walks, waiting = 0, left * right - n
+    outside = spark.range(n, left * right).select(F.col("id").alias("x"))
+    while waiting:
         outside = outside.select(once(F.col("x")).alias("x")).where(F.col("x") >= n)
+        still = outside.count()
+        if still == waiting:  # these circle outside for ever, so no walk from inside meets them
+            break
+        walks, waiting = walks + 1, still
 
     def walk(x: Column) -> Column:
         steps = F.array(*[F.lit(k) for k in range(walks)])
