@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from math import log2
+from math import log, log2
 from typing import NamedTuple
 
 import numpy as np
@@ -83,10 +83,15 @@ def _count_features(categories: list[str]):
 
 
 def _telling_features(sample: DataFrame, categories: list[str], n_docs: int, positives: dict[str, int], per_category: int) -> list[bytes]:
-    """The features whose presence tells most about each category, by the G-test."""
+    """The features whose presence tells most about each category, by the G-test.
+
+    A feature must be significant after a correction for all features tested;
+    otherwise chance words would crowd out the telling ones in small samples.
+    """
     schema = "feature binary, n long, " + ", ".join(f"`{c}` long" for c in categories)
     sums = sample.mapInArrow(_count_features(categories), schema).groupBy("feature").agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in categories])
     sums = sums.where("n >= 3").persist()
+    least = log(max(sums.count(), 1) / 0.05)
     chosen: dict[bytes, None] = {}
     for c in categories:
         share = positives[c] / n_docs
@@ -96,7 +101,7 @@ def _telling_features(sample: DataFrame, categories: list[str], n_docs: int, pos
 
         hit, n = F.col(c), F.col("n")
         g = term(hit, n * share) + term(n - hit, n * (1 - share)) + term(positives[c] - hit, (n_docs - n) * share + 1e-9) + term(n_docs - n - positives[c] + hit, (n_docs - n) * (1 - share) + 1e-9)
-        chosen |= dict.fromkeys(bytes(r.feature) for r in sums.orderBy(g.desc(), "feature").limit(per_category).select("feature").collect())
+        chosen |= dict.fromkeys(bytes(r.feature) for r in sums.where(g >= least).orderBy(g.desc(), "feature").limit(per_category).select("feature").collect())
     sums.unpersist()
     return list(chosen)
 
