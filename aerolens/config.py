@@ -1,17 +1,13 @@
-"""Session-derived settings: the shared work folder and the broadcast policy."""
+"""Session-derived settings: the shared work folder."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
-# Lookups are broadcast only when a cheap bounded count proves them small.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
@@ -41,28 +37,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, run-unique folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/aerolens/{job}/{uuid.uuid4().hex}"
-
-
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows.
-
-    The check is a ``limit(max_rows + 1).count()``, which stops scanning as
-    soon as the bound is exceeded. Results are remembered per logical plan
-    (``semanticHash``), so a lookup read by several joins is counted once.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _SIZE_CHECKS[key]
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, bound_by: DataFrame | None = None) -> DataFrame:
-    """Hint a broadcast only when ``df`` (or ``bound_by``, an upper bound of it) is small.
-
-    Beyond the bound the side is left to the planner, which then shuffles
-    both sides (sort-merge or shuffled hash join) instead of broadcasting.
-    """
-    return F.broadcast(df) if is_small(df if bound_by is None else bound_by, max_rows) else df

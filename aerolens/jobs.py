@@ -268,7 +268,7 @@ def implausible_position_quarantine(spark: SparkSession, tables_dir: str) -> Dat
     rows.withColumn("snapshot_date", utc_day("snapshot_ts")).write.mode("overwrite").partitionBy(
         "snapshot_date"
     ).parquet(target)
-    return spark.read.parquet(target).select("id", "snapshot_ts", "reason")
+    return spark.read.schema(rows.schema).parquet(target).select("id", "snapshot_ts", "reason")
 
 
 # Estimates.
@@ -309,15 +309,17 @@ def raw_zone_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the archive, store typed rows by tech_day and quarantined lines apart; return the rows."""
     classified = ar.classified_lines(archived_lines_table(spark, tables_dir))
     work = new_work_dir(spark, "raw_zone_readback")
-    ar.parsed_rows(classified).write.mode("overwrite").partitionBy("tech_day").parquet(f"{work}/rows")
+    rows = ar.parsed_rows(classified)
+    rows.write.mode("overwrite").partitionBy("tech_day").parquet(f"{work}/rows")
     ar.quarantined_lines(classified).write.mode("overwrite").parquet(f"{work}/quarantine")
-    return spark.read.parquet(f"{work}/rows").select(*ar.PARSED_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(f"{work}/rows").select(*ar.PARSED_COLUMNS)
 
 
 def archive_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "archive_line_quarantine")
-    ar.archive_line_quarantine(archived_lines_table(spark, tables_dir)).write.mode("overwrite").parquet(work)
-    return spark.read.parquet(work)
+    lines = ar.archive_line_quarantine(archived_lines_table(spark, tables_dir))
+    lines.write.mode("overwrite").parquet(work)
+    return spark.read.schema(lines.schema).parquet(work)
 
 
 def archive_snapshot_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,7 +334,7 @@ def archive_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_snapshots_to_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "raw_zone")
-    return rz.ingest_snapshots(spark, flights_table(spark, tables_dir), root)
+    return rz.ingest_snapshots(spark, fl.read_feed(spark, _path(tables_dir, "flights")), root)
 
 
 # Day range read back by the sample range job (inclusive, UTC).
@@ -351,8 +353,7 @@ def _stored_enriched(spark: SparkSession, tables_dir: str, work: str, flights: D
     """Enrich once, store by snapshot date, and return the stored table."""
     fl_df = flights_table(spark, tables_dir) if flights is None else flights
     wide = en.enrich_wide(fl_df, airports_table(spark, tables_dir), aircraft_table(spark, tables_dir), airlines_table(spark, tables_dir))
-    pb.write_enriched(wide, f"{work}/enriched")
-    return spark.read.parquet(f"{work}/enriched").drop("snapshot_date")
+    return pb.store_enriched(spark, wide, f"{work}/enriched")
 
 
 def enrich_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,9 +369,10 @@ def staged_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the seven indicators if every check passes; return the checks."""
     work = new_work_dir(spark, "quality_gate")
     enriched = _stored_enriched(spark, tables_dir, work)
-    return pb.quality_gate(enriched, pb.compute_indicators(enriched))
+    return pb.promote_if_sound(spark, enriched, DEFAULT_COMPUTED_AT, f"{work}/published")[0]
 
 
 def indicator_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -424,7 +426,7 @@ def enriched_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFr
     root = new_work_dir(spark, "enriched_refresh")
     for c in inc.landing_cutoffs(flights, LANDING_STEP):
         inc.refresh_enriched_run(spark, flights, *lookups, root, c)
-    return inc.read_enriched_table(spark, root, ENRICHED_COLUMNS)
+    return inc.read_enriched_table(spark, root, en.enrich_flights(flights, *lookups).schema)
 
 
 # Reference SQL (DuckDB dialect) for the jobs whose parameters are fixed above.

@@ -1,4 +1,4 @@
-"""Lookup joins that keep the fan-out of repeated keys, planned without shuffles."""
+"""Lookup joins that keep the fan-out of repeated keys."""
 
 from __future__ import annotations
 
@@ -7,15 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.config import broadcast_if_small
-
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Left equi-join keeping one output row per matching lookup row.
 
-    The lookup is broadcast behind a row-count check; NULL keys never match.
+    NULL keys never match. Spark broadcasts the lookup while its size in bytes
+    is below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles beyond it.
     """
-    return facts.join(broadcast_if_small(lookup), on, "left")
+    return facts.join(lookup, on, "left")
 
 
 def either_key_matches(
@@ -29,7 +28,7 @@ def either_key_matches(
 
     ``keys`` pairs a fact column with a lookup column. For each pair the
     lookup is grouped by its key into an array of payload structs and
-    broadcast-joined, so an OR condition over several keys costs one hash
+    joined on equality, so an OR condition over several keys costs one hash
     probe per key instead of a nested-loop join. Adds one array column per
     key, named ``_m0``, ``_m1``...; a miss is an empty array. Each struct also
     carries the lookup's key columns, prefixed ``_key_``.
@@ -43,7 +42,7 @@ def either_key_matches(
             .agg(F.collect_list(F.struct(*[F.col(c) for c in [id_col, *payload]], *key_fields)).alias(f"_m{i}"))
         )
         arr_type = grouped.schema[f"_m{i}"].dataType
-        out = out.join(broadcast_if_small(grouped, bound_by=lookup), F.col(fact_col) == F.col(f"_k{i}"), "left").drop(f"_k{i}")
+        out = out.join(grouped, F.col(fact_col) == F.col(f"_k{i}"), "left").drop(f"_k{i}")
         out = out.withColumn(f"_m{i}", F.coalesce(F.col(f"_m{i}"), F.array().cast(arr_type)))
     return out
 
@@ -125,5 +124,5 @@ def best_key_join(
 def match_count(facts: DataFrame, lookup: DataFrame, fact_col: str, lookup_col: str, out: str) -> DataFrame:
     """Number of lookup rows whose ``lookup_col`` equals the fact's ``fact_col``."""
     counts = lookup.where(F.col(lookup_col).isNotNull()).groupBy(F.col(lookup_col).alias("_k")).agg(F.count("*").alias(out))
-    joined = facts.join(broadcast_if_small(counts, bound_by=lookup), F.col(fact_col) == F.col("_k"), "left").drop("_k")
+    joined = facts.join(counts, F.col(fact_col) == F.col("_k"), "left").drop("_k")
     return joined.withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("long"))

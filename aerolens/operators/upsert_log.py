@@ -14,17 +14,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolens.operators.commit_log import CommitLog
 
 
 class UpsertLog:
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], order_by: str, columns: list[str], keep: str = "max"):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], order_by: str, schema: T.StructType, keep: str = "max"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
         self.order_by = order_by
-        self.columns = columns
+        self.schema = schema
+        self.columns = schema.names
         self.keep = keep
         self.log = CommitLog(spark, self.root)
 
@@ -39,28 +41,29 @@ class UpsertLog:
             .option("partitionOverwriteMode", "dynamic").partitionBy("attempt").parquet(f"{self.root}/data")
         )
 
-    def upsert(self, batch: DataFrame, run: int, cutoff: dt.datetime | None = None, compact_every: int = 0) -> None:
-        """Store ``batch`` as delta number ``run`` (replacing an earlier try of it) and commit."""
+    def upsert(self, batch: DataFrame, run: int, cutoff: dt.datetime | None = None, compact_every: int = 16) -> None:
+        """Store ``batch`` as delta number ``run`` (replacing an earlier try of it) and commit.
+
+        After ``compact_every`` deltas the whole table is rewritten as a new
+        base, so a read never has to merge more deltas than that.
+        """
         attempt = f"delta-{run:09d}"
         self._write(self.reduce(batch.select(*self.columns)), attempt)
         self.log.commit(run, attempt, "delta", cutoff, 0, 0)
-        if compact_every and run % compact_every == 0:
-            base = f"base-{run:09d}"
-            self._write(self.reduce(self.read()), base)
-            self.log.commit(run, base, "base", cutoff, 0, 0)
-
-    def committed_runs(self) -> list:
-        return self.log.records()
+        base = self.log.last("base")
+        if run - (base["run"] if base else 0) >= compact_every:
+            attempt = f"base-{run:09d}"
+            self._write(self.read(), attempt)
+            self.log.commit(run, attempt, "base", cutoff, 0, 0)
 
     def read(self) -> DataFrame:
-        recs = self.log.records()
-        bases = [r for r in recs if r["kind"] == "base"]
-        start = bases[-1]["run"] if bases else 0
-        attempts = [bases[-1]["attempt"]] if bases else []
-        attempts += [r["attempt"] for r in recs if r["kind"] == "delta" and r["run"] > start]
-        if not attempts:
-            return self.spark.createDataFrame([], "_x STRING").select(
-                *[F.lit(None).alias(c) for c in self.columns]
-            ).limit(0)
-        rows = self.spark.read.parquet(f"{self.root}/data").where(F.col("attempt").isin(attempts))
+        base = self.log.last("base")
+        newer = (F.col("kind") == "delta") & (F.col("run") > (base["run"] if base else 0))
+        if base:
+            newer = newer | (F.col("attempt") == base["attempt"])
+        stored = T.StructType([*self.schema.fields, T.StructField("attempt", T.StringType())])
+        commits = self.log.table().where(newer)
+        if commits.isEmpty():
+            return self.log.spark.createDataFrame([], self.schema)
+        rows = self.log.visible(self.spark.read.schema(stored).parquet(f"{self.root}/data"), commits)
         return self.reduce(rows.select(*self.columns))

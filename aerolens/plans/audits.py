@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.config import broadcast_if_small
 from aerolens.operators.joins import either_key_matches, match_count, union_of_matches
 from aerolens.plans.enrich import AIRLINE_KEYS, LOOKUPS_SQL, prepared_flights
 from aerolens.plans.reports import endpoint_roles, with_day
@@ -50,18 +49,18 @@ def unmatched_codes_report(flights: DataFrame, airports: DataFrame, aircraft: Da
     """Rows per (kind, code) whose airport, aircraft or airline code matches no lookup row."""
     rows = prepared_flights(flights)
     ap_codes = _codes(airports, "iata_code")
-    ends = endpoint_roles(rows, []).join(broadcast_if_small(ap_codes, bound_by=airports), F.col("code") == F.col("_code"), "left_anti")
+    ends = endpoint_roles(rows, []).join(ap_codes, F.col("code") == F.col("_code"), "left_anti")
     airport = ends.groupBy(F.lit("airport").alias("kind"), "code").agg(F.count("*").alias("n_rows"))
 
     ac_codes = _codes(aircraft, "aircraft_code")
     ac_rows = rows.where(F.col("aircraft_code").isNotNull() & (F.col("aircraft_code") != ""))
-    ac_rows = ac_rows.join(broadcast_if_small(ac_codes, bound_by=aircraft), F.col("aircraft_code") == F.col("_code"), "left_anti")
+    ac_rows = ac_rows.join(ac_codes, F.col("aircraft_code") == F.col("_code"), "left_anti")
     craft = ac_rows.groupBy(F.lit("aircraft").alias("kind"), F.col("aircraft_code").alias("code")).agg(F.count("*").alias("n_rows"))
 
     icao_codes = _codes(airlines, "airline_icao")
     iata_codes = _codes(airlines, "airline_iata")
-    al_rows = rows.join(broadcast_if_small(icao_codes, bound_by=airlines), F.col("airline_icao") == F.col("_code"), "left_anti")
-    al_rows = al_rows.join(broadcast_if_small(iata_codes, bound_by=airlines), F.col("airline_iata") == F.col("_code"), "left_anti")
+    al_rows = rows.join(icao_codes, F.col("airline_icao") == F.col("_code"), "left_anti")
+    al_rows = al_rows.join(iata_codes, F.col("airline_iata") == F.col("_code"), "left_anti")
     icao_usable = F.col("airline_icao").isNotNull() & (F.col("airline_icao") != "")
     iata_usable = F.col("airline_iata").isNotNull() & (F.col("airline_iata") != "")
     al_rows = al_rows.where(icao_usable | iata_usable).withColumn(
@@ -110,10 +109,10 @@ def fanout_audit(flights: DataFrame, airports: DataFrame, aircraft: DataFrame, a
 
 def endpoint_value_profile(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Per UTC day, role and class, the number of endpoint values."""
-    rows = with_day(distinct_flight_rows(flights))
+    rows = with_day(distinct_flight_rows(flights, ["id", SNAP, "origin_airport_iata", "destination_airport_iata"]))
     ends = endpoint_roles(rows, ["day"])
     codes = _codes(airports, "iata_code").withColumn("_listed", F.lit(True))
-    ends = ends.join(broadcast_if_small(codes, bound_by=airports), F.col("code") == F.col("_code"), "left")
+    ends = ends.join(codes, F.col("code") == F.col("_code"), "left")
     c = F.col("code")
     cls = (
         F.when(c.isNull(), "null").when(c == "", "empty").when(c == "N/A", "N/A").when(c == "NaN", "NaN")

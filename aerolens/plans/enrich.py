@@ -1,8 +1,7 @@
 """Enrichment: clean flight rows joined to airports, distance, aircraft and airlines.
 
-All four lookups are small, fixed-size tables, so each join is a broadcast
-hash join (behind a row-count check) and the fact table is shuffled only
-once, to drop repeated deliveries. Repeated lookup keys multiply a flight's
+Spark broadcasts the lookups while they are small in bytes; the fact table is
+then shuffled only once, to drop repeated deliveries. Repeated lookup keys multiply a flight's
 row on purpose: indicators count joined rows.
 """
 
@@ -23,12 +22,17 @@ ROUTE_COLUMNS = [
     "distance",
 ]
 
+PREPARED_COLUMNS = [
+    "id", "snapshot_ts", "on_ground", "origin_airport_iata", "destination_airport_iata",
+    "aircraft_code", "airline_icao", "airline_iata",
+]
+
 AIRLINE_KEYS = [("airline_icao", "airline_icao"), ("airline_iata", "airline_iata")]
 
 
 def prepared_flights(flights: DataFrame) -> DataFrame:
-    """Cleaned rows, one per (id, snapshot_ts). Filtering first lets the scan prune."""
-    return distinct_flight_rows(clean_flights(flights))
+    """The columns that enrichment reads of the cleaned rows, one row per (id, snapshot_ts)."""
+    return distinct_flight_rows(clean_flights(flights), PREPARED_COLUMNS)
 
 
 def airport_role(airports: DataFrame, role: str) -> DataFrame:

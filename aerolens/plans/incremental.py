@@ -13,15 +13,18 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolens.functions.timeparts import utc_day, utc_snapshot_id
 from aerolens.operators.commit_log import CommitLog
-from aerolens.operators.layout import cluster_for_write
 from aerolens.operators.upsert_log import UpsertLog
 from aerolens.plans.enrich import enrich_flights
-from aerolens.schemas import FLIGHT_COLUMNS
+from aerolens.schemas import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
 
 KEY = ["id", "snapshot_ts"]
+BRONZE_SCHEMA = T.StructType([
+    *FLIGHTS_SCHEMA.fields, T.StructField("snapshot_date", T.DateType()), T.StructField("attempt", T.StringType()),
+])
 
 
 def landing_cutoffs(flights: DataFrame, step: dt.timedelta) -> list[dt.datetime]:
@@ -48,11 +51,9 @@ def _landed(flights: DataFrame, after: dt.datetime | None, cutoff: dt.datetime)
     return flights.where(cond)
 
 
-def _committed(spark: SparkSession, root: str, log: CommitLog, kinds: Iterable[str] = ("delta",)) -> DataFrame | None:
-    attempts = [r["attempt"] for r in log.records() if r["kind"] in kinds]
-    if not attempts:
-        return None
-    return spark.read.parquet(f"{root}/data").where(F.col("attempt").isin(attempts))
+def read_bronze_data(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of committed runs, with their partition columns."""
+    return CommitLog(spark, root).visible(spark.read.schema(BRONZE_SCHEMA).parquet(f"{root}/data"))
 
 
 def load_bronze_run(spark: SparkSession, flights: DataFrame, root: str, cutoff: dt.datetime) -> dict:
@@ -71,22 +72,21 @@ def load_bronze_run(spark: SparkSession, flights: DataFrame, root: str, cutoff:
     rows_read = batch.count()
     batch = batch.dropDuplicates(KEY).withColumn("snapshot_date", utc_day("snapshot_ts"))
     attempt = log.new_attempt()
-    existing = _committed(spark, root, log)
-    if existing is not None:
+    if last is not None:
+        existing = read_bronze_data(spark, root)
         dates = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
         existing = existing.where(F.col("snapshot_date").isin(dates)).select(*KEY)
         batch = batch.join(existing, KEY, "left_anti")
     batch.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("snapshot_date", "attempt").parquet(f"{root}/data")
-    rows_added = spark.read.parquet(f"{root}/data").where(F.col("attempt") == attempt).count()
+    rows_added = spark.read.schema(BRONZE_SCHEMA).parquet(f"{root}/data").where(F.col("attempt") == attempt).count()
     log.commit(run, attempt, "delta", cutoff, rows_read, rows_added)
     return {"run": run, "rows_read": rows_read, "rows_added": rows_added, "skipped": False}
 
 
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
-    df = _committed(spark, root, CommitLog(spark, root))
-    if df is None:
-        return spark.createDataFrame([], "id STRING").select(*[F.lit(None).alias(c) for c in FLIGHT_COLUMNS]).limit(0)
-    return df.select(*FLIGHT_COLUMNS)
+    if CommitLog(spark, root).last() is None:
+        return spark.createDataFrame([], FLIGHTS_SCHEMA)
+    return read_bronze_data(spark, root).select(*FLIGHT_COLUMNS)
 
 
 def incremental_flight_load(spark: SparkSession, flights: DataFrame, root: str, cutoffs: Iterable[dt.datetime]) -> DataFrame:
@@ -97,7 +97,7 @@ def incremental_flight_load(spark: SparkSession, flights: DataFrame, root: str,
 
 def state_store(spark: SparkSession, root: str) -> UpsertLog:
     """Per-id current state: the row with the largest snapshot_ts wins."""
-    return UpsertLog(spark, root, ["id"], "snapshot_ts", FLIGHT_COLUMNS, keep="max")
+    return UpsertLog(spark, root, ["id"], "snapshot_ts", FLIGHTS_SCHEMA, keep="max")
 
 
 def merge_state_run(spark: SparkSession, flights: DataFrame, root: str, cutoff: dt.datetime, compact_every: int = 8) -> dict:
@@ -109,8 +109,7 @@ def merge_state_run(spark: SparkSession, flights: DataFrame, root: str, cutoff:
     never replace a newer stored row.
     """
     store = state_store(spark, root)
-    recs = store.committed_runs()
-    last = recs[-1] if recs else None
+    last = store.log.last()
     if last is not None and _not_after(cutoff, last["cutoff"]):
         return {"run": last["run"], "skipped": True}
     run = 1 if last is None else last["run"] + 1
@@ -145,22 +144,26 @@ def refresh_enriched_run(
         return {"run": last["run"], "skipped": True}
     run = 1 if last is None else last["run"] + 1
     new_rows = _landed(flights, None if last is None else last["cutoff"], cutoff)
-    touched = [r[0] for r in new_rows.select("snapshot_ts").distinct().collect()]
-    if touched:
-        so_far = _landed(flights, None, cutoff).where(F.col("snapshot_ts").isin(touched))
+    touched = new_rows.select("snapshot_ts").distinct()
+    n_touched = touched.count()
+    if n_touched or last is None:
+        so_far = _landed(flights, None, cutoff).join(touched, "snapshot_ts", "left_semi")
         enriched = enrich_flights(so_far, airports, aircraft, airlines)
         keyed = enriched.withColumns({"snapshot_date": utc_day("snapshot_ts"), "snapshot_id": utc_snapshot_id("snapshot_ts")})
         (
-            cluster_for_write(keyed, ["snapshot_date", "snapshot_id"])
+            keyed.hint("rebalance", "snapshot_id")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_date", "snapshot_id").parquet(f"{root}/data")
         )
-    log.commit(run, "", "refresh", cutoff, 0, 0, {"snapshots": len(touched)})
-    return {"run": run, "snapshots": len(touched), "skipped": False}
+    log.commit(run, "", "refresh", cutoff, 0, 0, {"snapshots": n_touched})
+    return {"run": run, "snapshots": n_touched, "skipped": False}
 
 
-def read_enriched_table(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{root}/data").select(*columns)
+def read_enriched_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The refreshed table; ``schema`` is that of the enriched rows."""
+    if CommitLog(spark, root).last() is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/data").select(*schema.names)
 
 
 # Reference SQL (DuckDB dialect): the targets after all runs.

@@ -1,12 +1,10 @@
-"""Destination imputation: a route model learned from rows that report a destination.
-
-The model is a table, not a local library: for each (operator code,
-origin) it holds the destinations flown and their distinct-flight counts,
-with an origin-only table as fallback. A row missing its destination is
-joined to its candidate destinations (every one, no cap) and each is scored
-by how often it is flown plus how well the bearing from the aircraft's
-position to that airport agrees with its heading. The best candidate wins,
-ties to the smallest code. Everything is joins and aggregations.
+"""Destination imputation and remaining flight time, both learned from the flights themselves.
+
+The route model is a table: for each (operator code, origin), and as fallbacks
+for each origin and each operator, it holds the destinations flown and their
+distinct-flight counts in one array (an entry per airport at most). A row
+missing its destination takes the best entry by how often it is flown and how
+well the bearing from the aircraft's position agrees with its heading.
 """
 
 from __future__ import annotations
@@ -14,11 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.config import broadcast_if_small
 from aerolens.functions.codes import PLACEHOLDERS
-from aerolens.functions.geo import initial_bearing_deg
-from aerolens.operators.ranking import top_one_per_group
-from aerolens.sources.flights import distinct_flight_rows, usable_endpoint
+from aerolens.functions.geo import haversine_km, initial_bearing_deg
+from aerolens.sources.flights import distinct_flight_rows
 
 HEADING_WEIGHT = 2.0
 
@@ -28,13 +24,9 @@ def missing_destination(c: str = "destination_airport_iata"):
     return col.isNull() | col.isin(*PLACEHOLDERS) | (F.lower(F.trim(col)).isin("", "n/a", "nan"))
 
 
-def route_model(known: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Destination counts per (operator, origin) and per origin, by distinct flights."""
-    by_airline = known.groupBy("airline_icao", "origin_airport_iata", "destination_airport_iata").agg(
-        F.countDistinct("id").alias("n")
-    )
-    by_origin = known.groupBy("origin_airport_iata", "destination_airport_iata").agg(F.countDistinct("id").alias("n"))
-    return by_airline, by_origin
+def route_counts(known: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct flights per ``keys`` and destination."""
+    return known.dropna(subset=keys).groupBy(*keys, "destination_airport_iata").agg(F.countDistinct("id").alias("n"))
 
 
 def airport_points(airports: DataFrame) -> DataFrame:
@@ -44,62 +36,80 @@ def airport_points(airports: DataFrame) -> DataFrame:
     ).select(F.col("iata_code").alias("destination_airport_iata"), F.col("p.latitude_deg").alias("dlat"), F.col("p.longitude_deg").alias("dlon"))
 
 
-def score_candidates(targets: DataFrame, model: DataFrame, keys: list[str], points: DataFrame, basis: str) -> DataFrame:
-    cand = targets.join(broadcast_if_small(model), keys).join(broadcast_if_small(points), "destination_airport_iata", "left")
-    bearing = initial_bearing_deg("latitude", "longitude", "dlat", "dlon")
-    agreement = F.cos(F.radians(F.col("heading") - bearing))
-    score = F.log1p(F.col("n")) + F.lit(HEADING_WEIGHT) * F.coalesce(agreement, F.lit(0.0))
-    return cand.withColumn("score", score).withColumn("basis", F.lit(basis))
+# What a prediction may rest on, best first.
+BASES = {
+    "airline_origin": ["airline_icao", "origin_airport_iata"],
+    "origin": ["origin_airport_iata"],
+    "airline": ["airline_icao"],
+}
 
 
 def impute_destinations(known: DataFrame, targets: DataFrame, airports: DataFrame) -> DataFrame:
-    """Best destination per target row (id, snapshot_ts) from the route model."""
-    targets = targets.drop("destination_airport_iata")
-    by_airline, by_origin = route_model(known)
+    """One row per target with its best destination, ties to the smallest code.
+
+    ``basis`` says what the prediction rests on. It is ``none``, with a NULL
+    destination, where neither the origin nor the operator has a known route.
+    """
     points = airport_points(airports)
-    first = score_candidates(targets, by_airline, ["airline_icao", "origin_airport_iata"], points, "airline_origin")
-    covered = first.select("id", "snapshot_ts").distinct()
-    rest = targets.join(covered, ["id", "snapshot_ts"], "left_anti")
-    second = score_candidates(rest, by_origin, ["origin_airport_iata"], points, "origin")
-    scored = first.unionByName(second, allowMissingColumns=True)
-    best = top_one_per_group(
-        scored.select("id", "snapshot_ts", "score", "destination_airport_iata"),
-        ["id", "snapshot_ts"], "score", "destination_airport_iata",
+    out = targets.drop("destination_airport_iata").withColumn(
+        "_best", F.lit(None).cast("struct<cost:double, destination:string, basis:string>")
     )
-    meta = scored.select("id", "snapshot_ts", "destination_airport_iata", "basis", "airline_icao", "origin_airport_iata")
-    return best.join(meta, ["id", "snapshot_ts", "destination_airport_iata"]).dropDuplicates(["id", "snapshot_ts"]).select(
+    for basis, keys in BASES.items():
+        flown = F.struct(F.col("destination_airport_iata").alias("destination"), "n", "dlat", "dlon")
+        routes = route_counts(known, keys).join(points, "destination_airport_iata", "left")
+        out = out.join(routes.groupBy(*keys).agg(F.collect_list(flown).alias("_flown")), keys, "left")
+
+        def judged(route):
+            bearing = initial_bearing_deg(F.col("latitude"), F.col("longitude"), route["dlat"], route["dlon"])
+            agreement = F.when(F.col("on_ground") == 0, F.cos(F.radians(F.col("heading") - bearing)))
+            score = F.log1p(route["n"]) + HEADING_WEIGHT * F.coalesce(agreement, F.lit(0.0))
+            return F.struct((-score).alias("cost"), route["destination"].alias("destination"), F.lit(basis).alias("basis"))
+
+        out = out.withColumn("_best", F.coalesce("_best", F.array_min(F.transform("_flown", judged)))).drop("_flown")
+    return out.select(
         "id", "snapshot_ts", "airline_icao", "origin_airport_iata",
-        F.col("destination_airport_iata").alias("predicted_destination_iata"), "score", "basis",
+        F.col("_best.destination").alias("predicted_destination_iata"), (-F.col("_best.cost")).alias("score"),
+        F.coalesce("_best.basis", F.lit("none")).alias("basis"),
     )
 
 
+MODEL_COLUMNS = [
+    "id", "snapshot_ts", "airline_icao", "origin_airport_iata", "destination_airport_iata",
+    "latitude", "longitude", "heading", "on_ground",
+]
+
+
 def destination_imputation(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Predict the destination of airborne rows that report none, trained on rows that do."""
-    rows = distinct_flight_rows(flights).where(usable_endpoint("origin_airport_iata") & (F.col("origin_airport_iata") != ""))
-    known = rows.where(~missing_destination())
-    targets = rows.where(missing_destination() & (F.col("on_ground") == 0))
-    return impute_destinations(known, targets, airports)
+    """Predict the destination of every row that reports none, trained on the rows that do."""
+    rows = distinct_flight_rows(flights, MODEL_COLUMNS)
+    origin = F.when(~missing_destination("origin_airport_iata"), F.col("origin_airport_iata"))
+    rows = rows.withColumn("origin_airport_iata", origin)
+    return impute_destinations(rows.where(~missing_destination()), rows.where(missing_destination()), airports)
 
 
-REMAINING_FEATURES = ["dist_km", "hours_at_speed", "ground_speed", "altitude", "vertical_speed"]
+REMAINING_FEATURES = ["route_known", "dist_km", "hours_at_speed", "ground_speed", "altitude", "vertical_speed"]
 
 
 def track_rows(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Airborne de-repeated rows with distance to the destination airport and minutes to the track's last report."""
-    from aerolens.functions.geo import haversine_km
+    """Airborne rows with their features and the minutes to the last report of their track.
 
-    rows = distinct_flight_rows(flights)
+    A feature that is unknown, such as the distance to an unlisted
+    destination, counts as 0; ``route_known`` tells the two cases apart.
+    """
+    rows = distinct_flight_rows(flights, [
+        "id", "snapshot_ts", "destination_airport_iata", "on_ground", "latitude", "longitude",
+        "ground_speed", "altitude", "vertical_speed",
+    ])
     last = rows.groupBy("id").agg(F.max("snapshot_ts").alias("last_seen"))
-    air = rows.where(F.col("on_ground") == 0).join(last, "id").join(
-        broadcast_if_small(airport_points(airports)), "destination_airport_iata"
-    )
+    air = rows.where(F.col("on_ground") == 0).join(last, "id").join(airport_points(airports), "destination_airport_iata", "left")
     dist = haversine_km("latitude", "longitude", "dlat", "dlon")
     speed_kmh = F.greatest(F.col("ground_speed") * F.lit(1.852), F.lit(100.0))
     return air.withColumns({
+        "route_known": dist.isNotNull().cast("double"),
         "dist_km": dist,
         "hours_at_speed": dist / speed_kmh,
         "minutes_left": (F.unix_seconds("last_seen") - F.unix_seconds("snapshot_ts")) / 60.0,
-    }).where(F.col("dist_km").isNotNull())
+    }).fillna(0, REMAINING_FEATURES)
 
 
 def fit_remaining_time(train: DataFrame):
@@ -113,19 +123,17 @@ def fit_remaining_time(train: DataFrame):
 
 
 def remaining_time_estimate(flights: DataFrame, airports: DataFrame, finished_margin_minutes: int = 60) -> DataFrame:
-    """Minutes until the last report for each still-tracked airborne flight's latest row.
+    """Estimated minutes until the last report of its flight, for every airborne row.
 
     Tracks whose last report is more than ``finished_margin_minutes`` before
-    the newest snapshot are finished and train the model; the latest row of
-    every other flight is scored.
+    the newest snapshot are finished and train the model. Without any, no
+    estimate can be made and the result is empty.
     """
     rows = track_rows(flights, airports)
     newest = flights.agg(F.max("snapshot_ts")).first()[0]
-    if newest is None:
+    finished = rows.where(F.col("last_seen") < F.lit(newest) - F.expr(f"INTERVAL {int(finished_margin_minutes)} MINUTES"))
+    if newest is None or finished.isEmpty():
         return flights.sparkSession.createDataFrame([], "id STRING, snapshot_ts TIMESTAMP, remaining_minutes_est DOUBLE")
-    cutoff = F.lit(newest) - F.expr(f"INTERVAL {int(finished_margin_minutes)} MINUTES")
-    finished = rows.where(F.col("last_seen") < cutoff)
-    live = rows.where((F.col("last_seen") >= cutoff) & (F.col("snapshot_ts") == F.col("last_seen")))
     assembler, model = fit_remaining_time(finished)
-    scored = model.transform(assembler.transform(live))
+    scored = model.transform(assembler.transform(rows))
     return scored.select("id", "snapshot_ts", F.greatest(F.col("prediction"), F.lit(0.0)).alias("remaining_minutes_est"))

@@ -73,7 +73,7 @@ def busiest_airports_daily_rank(flights: DataFrame, top: int = 10) -> DataFrame:
 
 def daily_airline_flights(flights: DataFrame) -> DataFrame:
     """Per UTC day and operator ICAO code: distinct flights and airborne rows."""
-    rows = with_day(airline_rows(distinct_flight_rows(flights)))
+    rows = with_day(airline_rows(distinct_flight_rows(flights, ["id", SNAP, "airline_icao", "on_ground"])))
     return rows.groupBy("day", "airline_icao").agg(
         F.countDistinct("id").alias("n_flights"),
         F.count(F.when(F.col("on_ground") == 0, 1)).alias("n_airborne_rows"),
@@ -190,22 +190,21 @@ def snapshot_activity(flights: DataFrame) -> DataFrame:
 def snapshot_gaps(flights: DataFrame, cadence_seconds: int = SNAPSHOT_CADENCE_SECONDS) -> DataFrame:
     """Maximal runs of missing snapshot times on the cadence from first to last snapshot.
 
-    The heavy step is a distributed distinct over all rows; what remains is
-    one row per snapshot time (a week is about a thousand), which a single
-    ordered window scans to find the gaps between consecutive times.
+    Times off the cadence, even by a microsecond, fill no gap, but the last
+    one still bounds the search. The heavy step is a distributed distinct over
+    all rows; what remains is one row per snapshot time (a week is about a
+    thousand), which one ordered window scans.
     """
-    secs = F.unix_seconds(F.col(SNAP))
-    times = flights.select(secs.alias("t")).where(F.col("t").isNotNull()).distinct()
-    t0 = times.agg(F.min("t")).first()[0]
-    if t0 is None:
-        t0 = 0
-    on_cadence = times.where(F.pmod(F.col("t") - F.lit(t0), F.lit(cadence_seconds)) == 0)
-    w = Window.orderBy("t")
-    steps = on_cadence.withColumn("prev", F.lag("t").over(w)).where(F.col("t") - F.col("prev") > cadence_seconds)
-    return steps.select(
-        F.timestamp_seconds(F.col("prev") + cadence_seconds).alias("gap_start"),
-        F.timestamp_seconds(F.col("t") - cadence_seconds).alias("gap_end"),
-        ((F.col("t") - F.col("prev")) / cadence_seconds - 1).cast("long").alias("n_missing"),
+    step = cadence_seconds * 1_000_000
+    times = flights.select(F.unix_micros(SNAP).alias("t")).where("t is not null").distinct()
+    ends = times.agg(F.min("t").alias("first"), F.max("t").alias("last"))
+    on_cadence = times.join(F.broadcast(ends), F.pmod(F.col("t") - F.col("first"), F.lit(step)) == 0).select("t")
+    beyond = ends.where("last is not null").select((F.col("last") - F.pmod(F.col("last") - F.col("first"), F.lit(step)) + step).alias("t"))
+    steps = on_cadence.union(beyond).withColumn("prev", F.lag("t").over(Window.orderBy("t")))
+    return steps.where(F.col("t") - F.col("prev") > step).select(
+        F.timestamp_micros(F.col("prev") + step).alias("gap_start"),
+        F.timestamp_micros(F.col("t") - step).alias("gap_end"),
+        ((F.col("t") - F.col("prev")) / step - 1).cast("long").alias("n_missing"),
     )
 
 
@@ -248,7 +247,7 @@ def late_row_report(flights: DataFrame, late_after_seconds: int = 3600) -> DataF
 
 
 def stale_position_report(flights: DataFrame, max_lag_seconds: int = 300) -> DataFrame:
-    rows = distinct_flight_rows(flights).withColumn("lag_seconds", F.unix_seconds(F.col(SNAP)) - F.col("time"))
+    rows = distinct_flight_rows(flights, ["id", SNAP, "time"]).withColumn("lag_seconds", F.unix_seconds(F.col(SNAP)) - F.col("time"))
     return rows.where(F.col("lag_seconds") > max_lag_seconds).select("id", SNAP, "time", "lag_seconds")
 
 

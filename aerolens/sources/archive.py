@@ -7,7 +7,9 @@ that cannot be parsed is never dropped silently: it is classified
 
 Fields are split with one regular expression that reads either a quoted
 field (``"..."`` with ``""`` for a quote, possibly cut short) or an
-unquoted run of non-separators, so all parsing stays in the JVM.
+unquoted run of non-separators, so all parsing stays in the JVM. Only a quote
+at the start of a field opens a quoted one; elsewhere it is plain text. Text
+between a closing quote and the next separator belongs to the field.
 """
 
 from __future__ import annotations
@@ -16,13 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolens.config import broadcast_if_small
 from aerolens.functions.codes import DECIMAL_PATTERN, INTEGER_PATTERN
 from aerolens.schemas import ARCHIVED_FIELDS
 
-# One field: a quoted field (doubled quotes inside, closing quote optional) or
-# an unquoted run without ';', preceded by the line start or a separator.
-FIELD_PATTERN = r'(?:^|;)("(?:[^"]|"")*"?|[^;]*)'
+# One field with the separator before it; lines get a leading separator. The
+# possessive loops never backtrack, so a long field cannot exhaust the stack.
+FIELD_PATTERN = r';("(?:[^"]++|"")*+"?[^;]*+|[^;]*+)'
+QUOTED_PATTERN = r'^"((?:[^"]++|"")*+)"?([^;]*+)$'
 
 PARSED_COLUMNS = ["file_path", "line_no"] + [n for n, _ in ARCHIVED_FIELDS] + ["snapshot_dir", "tech_day"]
 
@@ -34,12 +36,11 @@ def without_one_cr(c: Column) -> Column:
 
 def split_fields(c: Column) -> Column:
     """Split a line on ';' outside double quotes, unquoting quoted fields."""
-    raw = F.regexp_extract_all(c, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(";"), c), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
-        body = f.substr(F.lit(2), F.length(f))
-        body = F.when(body.endswith('"'), body.substr(F.lit(1), F.length(body) - 1)).otherwise(body)
-        return F.when(f.startswith('"'), F.replace(body, F.lit('""'), F.lit('"'))).otherwise(f)
+        body = F.replace(F.regexp_extract(f, QUOTED_PATTERN, 1), F.lit('""'), F.lit('"'))
+        return F.when(f.startswith('"'), F.concat(body, F.regexp_extract(f, QUOTED_PATTERN, 2))).otherwise(f)
 
     return F.transform(raw, unquote)
 
@@ -73,7 +74,7 @@ def classified_lines(archived: DataFrame) -> DataFrame:
     headers = lines.where(F.col("line_no") == 1).select(
         "file_path", F.split(F.col("text"), ";").alias("names")
     )
-    data = lines.where(F.col("line_no") > 1).join(broadcast_if_small(headers), "file_path", "left")
+    data = lines.where(F.col("line_no") > 1).join(headers, "file_path", "left")
     data = data.withColumn("fields", split_fields(F.col("text")))
     bad_number = F.lit(False)
     for name, dtype in ARCHIVED_FIELDS:

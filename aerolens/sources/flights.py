@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from aerolens.functions.codes import PLACEHOLDERS
 from aerolens.schemas import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
 
-FLIGHT_KEY = ["id", "snapshot_ts"]
+
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered Parquet rows with the declared columns first, typed, and any further columns kept."""
+    return conform_flights(spark.read.parquet(path))
 
 
 def read_flights(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
@@ -38,13 +41,14 @@ def ingest_records(spark: SparkSession, records: Iterable) -> DataFrame:
     return spark.createDataFrame(list(records), FLIGHTS_SCHEMA)
 
 
-def distinct_flight_rows(flights: DataFrame) -> DataFrame:
-    """One row per (id, snapshot_ts): repeated deliveries are exact copies.
+def distinct_flight_rows(flights: DataFrame, columns: Sequence[str] = FLIGHT_COLUMNS) -> DataFrame:
+    """``columns`` of every flight row, with repeated deliveries (exact copies) dropped.
 
-    Planned as a hash aggregate on the key with map-side partial
-    aggregation, so copies are dropped before the shuffle where possible.
+    ``columns`` should name ``id``, ``snapshot_ts`` and only what the caller
+    reads: all of them are grouping keys of one hash aggregate, so the scan
+    and the shuffle carry nothing else.
     """
-    return flights.dropDuplicates(FLIGHT_KEY)
+    return flights.select(*columns).distinct()
 
 
 def usable_endpoint(c: Column | str, placeholders: Iterable[str] = PLACEHOLDERS) -> Column:

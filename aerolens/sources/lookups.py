@@ -30,12 +30,20 @@ def read_table(spark: SparkSession, path: str, schema, fmt: str = "parquet", **o
 
     CSV defaults: comma separator, ``"`` as both quote and escape (a doubled
     quote is one quote), no header, no null marker; ``options`` override them.
+    With a header, columns are found by name: their order does not matter,
+    unknown ones are ignored and missing ones are NULL.
     """
     reader = spark.read.schema(schema)
     if fmt == "csv":
         opts = {"sep": ",", "quote": '"', "escape": '"', "header": "false", "mode": "PERMISSIVE"}
         opts.update({k: str(v) for k, v in options.items()})
-        return reader.options(**opts).csv(path)
+        if opts["header"].lower() != "true":
+            return reader.options(**opts).csv(path)
+        named = spark.read.options(**opts).csv(path)
+        return named.select(*[
+            (F.col(f.name).try_cast(f.dataType) if f.name in named.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ])
     return reader.options(**options).format(fmt).load(path)
 
 

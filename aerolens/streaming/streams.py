@@ -19,24 +19,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolens.functions.codes import EMERGENCY_SQUAWKS, is_usable_code
 from aerolens.functions.timeparts import delay_seconds, more_than_an_hour_after, utc_day
 from aerolens.operators.upsert_log import UpsertLog
-from aerolens.schemas import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
+from aerolens.schemas import FLIGHTS_SCHEMA
 from aerolens.sources.flights import usable_endpoint
 
 WATERMARK = "48 hours"
 KEY = ["id", "snapshot_ts"]
 
 
-def flight_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
-    """Landed flight files as a stream, oldest first, with the declared schema."""
-    return (
-        spark.readStream.schema(FLIGHTS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-        .format(fmt).load(landing_dir)
-    )
+def flight_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Landed flight files as a stream, oldest first, with the declared schema.
+
+    ``options`` go to the file source, such as ``maxFilesPerTrigger``.
+    """
+    return spark.readStream.schema(FLIGHTS_SCHEMA).options(**options).format(fmt).load(landing_dir)
 
 
 # Heartbeats are dropped by a predicate that names the event-time column:
@@ -156,7 +157,7 @@ def _upsert_query(rows: DataFrame, store: UpsertLog, checkpoint: str) -> Streami
 
 
 def flight_state_store(spark: SparkSession, root: str) -> UpsertLog:
-    return UpsertLog(spark, root, ["id"], "snapshot_ts", FLIGHT_COLUMNS, keep="max")
+    return UpsertLog(spark, root, ["id"], "snapshot_ts", FLIGHTS_SCHEMA, keep="max")
 
 
 def flight_state(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
@@ -165,11 +166,14 @@ def flight_state(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuer
     return _upsert_query(rows, flight_state_store(stream.sparkSession, root), checkpoint)
 
 
-ALERT_COLUMNS = ["id", "squawk", "first_ts", "callsign", "latitude", "longitude", "altitude"]
+ALERT_SCHEMA = T.StructType([
+    FLIGHTS_SCHEMA["id"], FLIGHTS_SCHEMA["squawk"], T.StructField("first_ts", T.TimestampType()),
+    *[FLIGHTS_SCHEMA[c] for c in ("callsign", "latitude", "longitude", "altitude")],
+])
 
 
 def emergency_alert_store(spark: SparkSession, root: str) -> UpsertLog:
-    return UpsertLog(spark, root, ["id", "squawk"], "first_ts", ALERT_COLUMNS, keep="min")
+    return UpsertLog(spark, root, ["id", "squawk"], "first_ts", ALERT_SCHEMA, keep="min")
 
 
 def emergency_alerts(stream: DataFrame, root: str, checkpoint: str, codes=EMERGENCY_SQUAWKS) -> StreamingQuery:

@@ -267,6 +267,40 @@ def test_history_rerun_replaces_only_its_run(spark, scratch):
     out = pb.indicator_history(spark, result, at1, target, at1.date(), 6)
     assert out.count() == 2
     assert pb.indicator_history(spark, result, at1, target, at1.date(), 7).count() == 0
+    emptied = pb.indicator_history(spark, result.limit(0), at1, target, at1.date(), 6)
+    assert [r.computed_at for r in emptied.select(F.date_format("computed_at", "HH:mm").alias("computed_at")).collect()] == ["06:45"]
+
+
+def test_indicators_are_published_together_or_not_at_all(spark, scratch, monkeypatch):
+    enriched = pb.store_enriched(spark, en.enrich_flights(*golden(spark)), os.path.join(scratch, "enriched"))
+    root = os.path.join(scratch, "published")
+    at = dt.datetime(2026, 3, 9, 6, 30, tzinfo=dt.timezone.utc)
+
+    def visible():
+        schema = pb.stamped(ind.top_airline(enriched), at, "").schema
+        return pb.read_published(spark, root, "top_airline", schema).count()
+
+    assert pb.publish_indicators(spark, enriched, at, root).select("indicator").distinct().count() == 7
+    assert visible() == 1
+
+    def broken(e):
+        raise RuntimeError("stopped")
+
+    def negative(e):
+        return ind.airport_imbalance(e).withColumn("difference", F.lit(-1).cast("long"))
+
+    nothing = enriched.limit(0)
+    with monkeypatch.context() as m:
+        m.setitem(pb.SEVEN_INDICATORS, "airport_imbalance", negative)
+        with pytest.raises(pb.QualityGateFailed):
+            pb.publish_indicators(spark, enriched, at + dt.timedelta(hours=1), root)
+    with monkeypatch.context() as m:
+        m.setattr(pb, "publish", lambda *a: broken(None))
+        with pytest.raises(RuntimeError):
+            pb.publish_indicators(spark, nothing, at, root)
+    assert visible() == 1
+    assert pb.publish_indicators(spark, nothing, at, root).count() == 0
+    assert visible() == 0
 
 
 def test_destination_imputation_beats_origin_only_baseline_on_held_out_rows(spark, small_dir):
@@ -275,18 +309,17 @@ def test_destination_imputation_beats_origin_only_baseline_on_held_out_rows(spar
 
     flights = jobs.flights_table(spark, small_dir)
     airports = jobs.airports_table(spark, small_dir)
-    rows = flights.dropDuplicates(["id", "snapshot_ts"]).where(
-        (F.col("on_ground") == 0) & ~md.missing_destination() & ~md.missing_destination("origin_airport_iata"))
+    rows = flights.dropDuplicates(["id", "snapshot_ts"]).where(~md.missing_destination())
     held = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
     known, test = rows.where(~held), rows.where(held)
     pred = md.impute_destinations(known, test.drop("destination_airport_iata"), airports)
     joined = pred.join(test.select("id", "snapshot_ts", "destination_airport_iata"), ["id", "snapshot_ts"])
     n = test.count()
     hits = joined.where(F.col("predicted_destination_iata") == F.col("destination_airport_iata")).count()
-    _, by_origin = md.route_model(known)
-    top = by_origin.groupBy("origin_airport_iata").agg(F.max_by("destination_airport_iata", "n").alias("guess"))
+    assert pred.count() == n
+    top = md.route_counts(known, ["origin_airport_iata"]).groupBy("origin_airport_iata").agg(F.max_by("destination_airport_iata", "n").alias("guess"))
     base = test.join(top, "origin_airport_iata").where(F.col("guess") == F.col("destination_airport_iata")).count()
-    assert n > 0 and hits / n >= base / n
+    assert hits > base
 
 
 def test_remaining_time_model_beats_mean_on_held_out_tracks(spark, small_dir):
@@ -304,3 +337,96 @@ def test_remaining_time_model_beats_mean_on_held_out_tracks(spark, small_dir):
     mae = pred.agg(F.avg(F.abs(F.col("prediction") - F.col("minutes_left")))).first()[0]
     base = test.agg(F.avg(F.abs(F.lit(mean) - F.col("minutes_left")))).first()[0]
     assert mae < base
+
+
+def test_every_row_without_destination_gets_an_answer(spark):
+    from aerolens.plans import models as md
+
+    rows = [flight("a", "AAA", "BBB"), flight("b", "AAA", None), flight("c", None, "N/A"), flight("d", "XXX", "", icao=None, on_ground=1)]
+    found = {r.id: r for r in md.destination_imputation(flights_df(spark, rows), golden(spark)[1]).collect()}
+    assert {i: (r.predicted_destination_iata, r.basis) for i, r in found.items()} == {
+        "b": ("BBB", "airline_origin"), "c": ("BBB", "airline"), "d": (None, "none")}
+
+
+def test_archive_fields_of_any_length_and_quoting(spark):
+    # Made-up lines with unusual quoting.
+    long = "x;" * 100_000
+    lines = [f'a;"{long}";b', ";second;", '"shut"after;next', '"' + '""' * 5_000 + '";z', 'mid"dle;"open;end', '""']
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i INT, line STRING")
+    got = {r.i: r.f for r in df.select("i", ar.split_fields(F.col("line")).alias("f")).collect()}
+    assert got == {
+        0: ["a", long, "b"], 1: ["", "second", ""], 2: ["shutafter", "next"], 3: ['"' * 5_000, "z"],
+        4: ['mid"dle', "open;end"], 5: [""],
+    }
+
+
+def test_archive_inventory_and_layouts(spark):
+    day = "Flights/rawzone/tech_year=2026/tech_month=2026-2/tech_day=2026-2-2{}/flights{}.csv/{}.csv"
+    files = {day.format(3, "A", "p0"): ["id;time", "a;5", "b;7", "c"], day.format(3, "A", "p1"): ["id;time", ""],
+             day.format(4, "B", "p0"): ["id;time;callsign\r", "d;;x"], day.format(5, "C", "p0"): ["id;time"]}
+    df = spark.createDataFrame([(f, i + 1, s) for f, ls in files.items() for i, s in enumerate(ls)], ARCHIVED_LINES_SCHEMA)
+    got = {r.snapshot_dir[-5]: tuple(r)[1:] for r in ar.archive_snapshot_inventory(df).collect()}
+    assert got == {"A": (2, 4, 2, 2, 5, 7), "B": (1, 1, 1, 0, None, None), "C": (1, 0, 0, 0, None, None)}
+    layouts = {r.header: (r.n_columns, r.n_files, str(r.first_day), str(r.last_day)) for r in ar.archive_schema_drift(df).collect()}
+    assert layouts == {"id;time": (2, 3, "2026-02-23", "2026-02-25"), "id;time;callsign": (3, 1, "2026-02-24", "2026-02-24")}
+
+
+def test_raw_zone_keeps_blanks_and_further_columns(spark, scratch):
+    from aerolens.sources import flights as fs
+
+    rows = [flight("a", " AAA ", "BBB", callsign="  x "), flight("b", "AAA", "", callsign="")]
+    flights_df(spark, rows).withColumn("gate", F.concat(F.lit(" G "), "id")).write.parquet(os.path.join(scratch, "feed"))
+    feed = fs.read_feed(spark, os.path.join(scratch, "feed"))
+    rz.ingest_snapshots(spark, feed, os.path.join(scratch, "raw")).collect()
+    back = rz.read_raw_zone(spark, os.path.join(scratch, "raw"), schema=feed.schema).select(*feed.columns)
+    assert "gate" in back.columns
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, feed.collect()))
+
+
+def test_airport_csv_is_read_by_header_name(spark, scratch):
+    path = os.path.join(scratch, "airports.csv")
+    with open(path, "w") as f:
+        f.write('iata_code,new_column,continent,id,latitude_deg\nAAA,x,EU,7,1.5\n')
+    (row,) = lk.read_airports(spark, path, fmt="csv").collect()
+    assert (row.id, row.iata_code, row.continent, row.latitude_deg, row.longitude_deg) == (7, "AAA", "EU", 1.5, None)
+
+
+def test_gaps_reach_the_last_time_and_ignore_times_off_the_cadence(spark):
+    from aerolens.plans import reports as rp
+
+    def gaps(*minutes):
+        rows = [flight("a", "AAA", "BBB", snapshot=SNAP + dt.timedelta(minutes=m)) for m in minutes]
+        found = rp.snapshot_gaps(flights_df(spark, rows)).select(F.unix_seconds("gap_start"), F.unix_seconds("gap_end"), "n_missing")
+        return sorted(((a - SNAP.timestamp()) / 60, (b - SNAP.timestamp()) / 60, n) for a, b, n in found.collect())
+
+    assert gaps(0, 10, 35) == [(20, 30, 2)]
+    assert gaps(0, 10 + 1 / 120, 20) == [(10, 10, 1)]
+    assert gaps(0) == gaps() == []
+
+
+def test_a_repeated_run_is_recognised_to_the_microsecond(spark, scratch):
+    cutoff = SNAP + dt.timedelta(minutes=1, microseconds=123_457)
+    fl = flights_df(spark, [flight("a", "AAA", "BBB")])
+    assert inc.load_bronze_run(spark, fl, scratch, cutoff)["rows_added"] == 1
+    assert inc.load_bronze_run(spark, fl, scratch, cutoff)["skipped"]
+
+
+def test_upserts_survive_replays_and_compaction(spark, scratch):
+    store = inc.state_store(spark, scratch)
+    assert store.read().count() == 0
+    for run in (1, 2, 2, 3, 4, 4, 5):
+        at = SNAP + dt.timedelta(minutes=run)
+        store.upsert(flights_df(spark, [flight("a", "AAA", str(run), snapshot=at), flight(f"r{run}", "AAA", "BBB")]), run, compact_every=2)
+    state = {r.id: r.destination_airport_iata for r in store.read().collect()}
+    assert state == {"a": "5", "r1": "BBB", "r2": "BBB", "r3": "BBB", "r4": "BBB", "r5": "BBB"}
+
+
+def test_estimates_stay_near_exact_counts(spark, small_dir):
+    from aerolens import jobs
+
+    exact = jobs.flights_table(spark, small_dir).groupBy("airline_icao", utc_day("snapshot_ts").alias("day")).agg(F.countDistinct("id").alias("exact"))
+    estimates = jobs.approx_distinct_flights_per_airline_day(spark, small_dir)
+    count = next(c for c in estimates.columns if c not in ("airline_icao", "day"))
+    off = estimates.join(exact, ["airline_icao", "day"]).select(F.abs(F.col(count) - F.col("exact")) / F.col("exact"))
+    shares = [r[0] for r in off.collect()]
+    assert shares and max(shares) < 0.1
