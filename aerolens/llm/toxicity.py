@@ -22,6 +22,8 @@ from aerolens.llm.words import LETTER_WORDS, text_slices
 
 FOLDS = 4
 STEMS = (4, 5, 6)
+#: A beginning is frequent if it starts several distinct words, at least one in this many.
+FREQUENT = 200
 LETTERS_LOW = bytes(range(97, 123))
 LETTERS_UP = bytes(range(65, 91))
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[]^_{|}~"
@@ -41,9 +43,14 @@ class Chain(NamedTuple):
     links: list[Link]
 
 
-def word_features(word: bytes) -> list[bytes]:
-    """The word itself and its beginnings, which inflected forms share."""
-    return [word, *(b"^" + word[:k] for k in STEMS if len(word) > k)]
+def beginnings(word: bytes) -> list[bytes]:
+    """The first letters of a word, which its inflected and compound forms share."""
+    return [word[:k] for k in STEMS if len(word) >= k]
+
+
+def is_frequent(n_started: int, n_distinct: int) -> bool:
+    """Whether a beginning marks the text; one chance word, repeated or not, does not."""
+    return n_started >= 2 and n_started * FREQUENT >= n_distinct
 
 
 def style_features(text: bytes, words: list[bytes], distinct: int) -> list[bytes]:
@@ -58,9 +65,12 @@ def style_features(text: bytes, words: list[bytes], distinct: int) -> list[bytes
 
 
 def text_features(text: bytes) -> set[bytes]:
+    """Words, beginnings (^), frequent beginnings (+) and style classes (~) of a text."""
     words = text.translate(LETTER_WORDS).split()
     distinct = set(words)
-    return {f for w in distinct for f in word_features(w)}.union(style_features(text, words, len(distinct)))
+    started = Counter(start for word in distinct for start in beginnings(word))
+    frequent = (b"+" + start for start, n in started.items() if is_frequent(n, len(distinct)))
+    return {*distinct, *(b"^" + start for start in started), *frequent, *style_features(text, words, len(distinct))}
 
 
 def _count_features(categories: list[str]):
@@ -108,21 +118,27 @@ def _telling_features(sample: DataFrame, categories: list[str], n_docs: int, pos
 
 def _present(features: dict[bytes, int]):
     """A function from text to the indices of its known features; remembers what words it has seen."""
-    memo: dict[bytes, tuple[int, ...]] = {}
+    memo: dict[bytes, tuple[list[int], list[int]]] = {}
+
+    def known(names: list[bytes]) -> list[int]:
+        return [features[name] for name in names if name in features]
 
     def find(text: bytes) -> list[int]:
         words = text.translate(LETTER_WORDS).split()
-        distinct = set(words)
-        found = {features[s] for s in style_features(text, words, len(distinct)) if s in features}
-        for w in distinct:
-            ids = memo.get(w)
+        distinct, started = set(words), Counter()
+        found = set(known(style_features(text, words, len(distinct))))
+        for word in distinct:
+            ids = memo.get(word)
             if ids is None:
                 if len(memo) > 300_000:
                     memo.clear()
-                ids = memo[w] = tuple(features[f] for f in word_features(w) if f in features)
-            if ids:
-                found.update(ids)
-        return sorted(found)
+                starts = beginnings(word)
+                ids = memo[word] = known([word, *(b"^" + s for s in starts)]), known([b"+" + s for s in starts])
+            if ids[0]:
+                found.update(ids[0])
+            for i in ids[1]:
+                started[i] += 1
+        return sorted(found.union(i for i, n in started.items() if is_frequent(n, len(distinct))))
 
     return find
 
