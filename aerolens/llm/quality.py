@@ -2,7 +2,7 @@
 
 Fixed rules reject what is plainly not prose. Further measures get a cutoff
 for each stratum only if labelled holdouts prove, by an exact binomial bound
-corrected for all tests made, that it rejects few good documents.
+on what all cutoffs reject together, that few good documents are lost.
 """
 
 from __future__ import annotations
@@ -92,13 +92,13 @@ def base_failed() -> Column:
 
 
 def measures() -> dict[str, Column]:
-    """Shares between 0 and 1 that are high in bad texts."""
+    """Shares between 0 and 1 that are high in bad texts, those that are rarest in prose first."""
     words = F.greatest("n_words", F.lit(1))
     return {
         "symbols": F.least(F.col("n_symbols") / F.greatest("word_chars", F.lit(1)), F.lit(1.0)),
-        "repeats": F.col("n_repeat_words") / words,
-        "copied_lines": F.least(F.col("n_dup_lines") * 5 / words, F.lit(1.0)),
         "long_words": F.greatest(F.lit(0.0), F.lit(1.0) - 12 * words / F.greatest("word_chars", F.lit(1))),
+        "copied_lines": F.least(F.col("n_dup_lines") * 5 / words, F.lit(1.0)),
+        "repeats": F.col("n_repeat_words") / words,
     }
 
 
@@ -123,27 +123,31 @@ def certify(counts: DataFrame, good: Column, stratum: str, risk: float = 0.02, d
     """Cutoffs by stratum and measure: a document is rejected if its measure is above the cutoff.
 
     ``counts`` are the measured labelled documents and ``good`` says which of
-    them must be kept. With probability 1 - ``delta``, no certified cutoff
-    rejects more than ``risk`` of the good documents of its stratum: delta is
-    divided by the number of strata and measures (Bonferroni), the risk by the
-    number of measures, and the cutoffs of one measure are tested in a fixed
-    order that stops at the first failure. Strata with too few labels get no cutoff. One row of
-    counts for each stratum reaches the driver.
+    them must be kept. With probability 1 - ``delta``, the cutoffs of no
+    stratum reject, all together, more than ``risk`` of its good documents.
+
+    Each test asks whether one more step of one cutoff keeps the joint
+    rejection within the risk. The tests of a stratum have a fixed order,
+    measure by measure, and end at the first failure, so only the number of
+    strata divides delta (Bonferroni). Measures after the failure get no
+    cutoff, nor do strata with too few labels: four strata need 217 good
+    documents each. One row of counts for each stratum reaches the driver.
     """
-    shares = measures()
-    tests = [F.count_if(good & (share > step)).alias(f"{name}_{i}") for name, share in shares.items() for i, step in enumerate(STEPS)]
+    tests, order, before = [], [], F.lit(False)
+    for name, share in measures().items():
+        for step in STEPS:
+            tests.append(F.count_if(good & (before | (share > step))).alias(f"lost_{len(order)}"))
+            order.append((name, step))
+        before = before | (share > STEPS[-1])
     strata = counts.groupBy(F.col(stratum).alias("stratum")).agg(F.count_if(good).alias("n"), *tests).collect()
-    level = delta / max(len(strata) * len(shares), 1)
     rows = []
     for s in strata:
-        for name in shares:
-            best = None
-            for i, step in enumerate(STEPS):
-                if not s.n or upper_bound(s[f"{name}_{i}"], s.n, level) > risk / len(shares):
-                    break
-                best = step
-            if best is not None:
-                rows.append((s.stratum, name, best))
+        passed = {}
+        for i, (name, step) in enumerate(order):
+            if not s.n or upper_bound(s[f"lost_{i}"], s.n, delta / len(strata)) > risk:
+                break
+            passed[name] = step
+        rows += [(s.stratum, name, step) for name, step in passed.items()]
     return counts.sparkSession.createDataFrame(rows, "stratum string, measure string, cutoff double")
 
 
