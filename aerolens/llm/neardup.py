@@ -22,8 +22,11 @@ from aerolens.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: With 30 bands of 5 registers, a pair of similarity 0.8 shares no band once in 150,000 times.
-BANDS, BAND_ROWS = 30, 5
+#: A shingle weighs 1, and nearly this much if the text repeats it often. No ratio of two weights is larger, so texts
+#: whose sets have similarity 0.8 have a weighted similarity of 0.8 / 1.1 = 0.727 at least, however often they repeat shingles.
+TOP_WEIGHT = 1.1
+#: With 53 bands of 5 registers, a pair of weighted similarity 0.727 shares no band once in 150,000 times.
+BANDS, BAND_ROWS = 53, 5
 #: Texts compared with each other in one task step, and texts of a large group that all its parts share.
 PART_TEXTS, PIVOTS = 512, 16
 
@@ -75,7 +78,7 @@ def band_keys(texts: list[bytes]) -> list[np.ndarray]:
     """Per text, one hash for each band of its sketch; none for a text without words."""
     doc, h, count = shingles(texts)
     own, dense = np.unique(doc, return_inverse=True)
-    rows = sketch(dense, h, 1 + np.log(count), len(own), BANDS * BAND_ROWS).reshape(len(own), BANDS, BAND_ROWS)
+    rows = sketch(dense, h, TOP_WEIGHT - (TOP_WEIGHT - 1) / count, len(own), BANDS * BAND_ROWS).reshape(len(own), BANDS, BAND_ROWS)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(own), BANDS))
     for k in range(BAND_ROWS):
         keys = mix(keys + rows[:, :, k])
