@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from aerolens.llm.tables import written
+from aerolens.llm.tables import maybe_among, written
 from aerolens.llm.words import PURE_WORDS, mix, split_words, text_slices
 
 UNKNOWN = "und"
@@ -135,16 +135,28 @@ class Model(NamedTuple):
     p: np.ndarray
 
 
+def training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
+    """The first ``per_language`` different texts of each language by a hash of the text; needs lang and text.
+
+    Only hashes are ranked, so copies take no place and whole texts are not sorted.
+    """
+    rows = labelled.withColumn("key", F.xxhash64("text"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    first = rows.select("lang", "key").distinct().withColumn("turn", turn).where(F.col("turn") <= per_language)
+    first = written(first.select("lang", "key"), "language-sample-keys")
+    chosen = maybe_among(rows, "key", first, "key").where("maybe").join(first, ["lang", "key"])
+    return chosen.groupBy("lang", "key").agg(F.min("text").alias("text")).select("lang", "text")
+
+
 def train(labelled: DataFrame, pieces: Pieces, text: str = "text", lang: str = "lang", per_language: int = 1000, rounds: int = 3) -> Model:
     """Estimate each language's piece probabilities by expectation-maximisation.
 
-    At most ``per_language`` texts of each language are used, in the order of
-    a hash of the text; rows without a language or text are skipped. Sums by
+    At most ``per_language`` different texts of each language are used, in the
+    order of a hash of the text; rows without a language or text are skipped. Sums by
     language and piece reach the driver, not texts.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("key", "text"))
-    sample = written(rows.withColumn("key", F.xxhash64("text")).withColumn("turn", turn).where(F.col("turn") <= per_language).select("lang", "text"), "language-sample")
+    sample = written(training_sample(rows, per_language), "language-sample")
     languages = sorted(r.lang for r in sample.select("lang").distinct().collect())
     p = np.full((len(pieces.hashes), len(languages)), 1 / len(pieces.hashes))
     for _ in range(rounds if languages else 0):

@@ -47,6 +47,12 @@ def test_language_sums_all_segmentations():
         assert language.forward(lattice, p)[lattice.length[0], 0, 0] == pytest.approx(summed(word.encode()))
 
 
+def test_language_sample_holds_different_texts(spark):
+    rows = [("en", f"text {i}") for i in range(6) for _ in range(20)] + [("fr", "text 1"), ("fr", "text 1"), ("fr", "text 9")]
+    sample = language.training_sample(spark.createDataFrame(rows, "lang string, text string"), 4).collect()
+    assert len(sample) == len(set(sample)) == 6 and sorted(r.text for r in sample if r.lang == "fr") == ["text 1", "text 9"]
+
+
 def test_language_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     model = language.train(docs.where("doc_id % 3 != 0"), language.load_pieces())
