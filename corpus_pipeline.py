@@ -20,10 +20,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each class of near duplicates: the one with the smallest id."""
-    copies = written(neardup.near_duplicate_classes(docs).where("doc_id != class_id").select("doc_id"), "pipeline-copies")
-    split = maybe_among(docs, "doc_id", copies, "doc_id")
-    unsure = split.where("maybe").join(copies, "doc_id", "left_anti")
+    """One document of each class of near duplicates: the one with the smallest id.
+
+    Rows are told apart by a number of their own, so one row also stays of
+    copies with the same id or without one; a null id counts as the largest.
+    Different texts with the same id all stay, and so does every null text.
+    """
+    docs_by_row = written(docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline-rows")
+    classes = neardup.near_duplicate_classes(docs_by_row, "_row").join(docs_by_row.select("_row", "doc_id"), "_row")
+    classes = written(classes, "pipeline-classes")
+    first = classes.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    copies = written(classes.join(first, "_row", "left_anti").select("_row"), "pipeline-copies")
+    split = maybe_among(docs_by_row, "_row", copies, "_row")
+    unsure = split.where("maybe").join(copies, "_row", "left_anti")
     return split.where("not maybe").select(*docs.columns).union(unsure.select(*docs.columns))
 
 

@@ -3,6 +3,14 @@
 import corpus_pipeline
 
 
+def test_one_row_stays_of_copies_with_equal_or_no_id(spark, small_dir):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in ("a", "b", "c"))
+    rows = [(7, one), (7, one), (3, one), (None, one), (None, two), (None, two), (5, three), (5, three), (5, "other text"), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, small_dir).collect()]
+    assert sorted(kept, key=str) == sorted([(3, one), (None, two), (5, three), (5, "other text"), (8, None), (8, None)], key=str)
+
+
 def test_stages_keep_columns_and_clean_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
