@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -64,7 +64,7 @@ class Block(NamedTuple):
     wanted: bool
 
 
-@cache
+@lru_cache(maxsize=10_000)
 def _purpose(names: str) -> int:
     words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())
     return sum(BIT[p] for p in {PURPOSE_OF[w] for w in words if w in PURPOSE_OF})
@@ -100,7 +100,7 @@ class _Blocks(HTMLParser):
             features |= BIT[TAGS[tag]]
         for name, value in attrs:
             if name in ("class", "id", "role") and value and tag != "body":
-                features |= _purpose(value[:200])
+                features |= _purpose(value)
             elif name == "hidden" or name == "style" and value and re.search(r"display:\s*none", value):
                 features |= BIT["hidden"]
             elif name == "main-text":

@@ -82,6 +82,12 @@ def test_main_text_of_layouts_not_trained_on(spark):
     assert got[1] == "Fish & chips\n\nOne two.\n\nThree four." and got[2] == got[3] == got[5] == ""
 
 
+def test_purpose_is_found_late_in_a_long_class_list():
+    names = " ".join(f"x{i}" for i in range(100))
+    (block,) = pages.page_blocks(f'<div class="{names} comments">Nice one</div>')
+    assert block.features & pages.BIT["comments"]
+
+
 def test_mix_of_overlapping_sources(spark):
     assert mixing.fill_targets({"a": 10, "b": 100}, {"a": 3, "b": 1}, 100, 2) == {"a": 20.0, "b": 80.0}
     # only b can serve the second quota, so the shared words go to the first
