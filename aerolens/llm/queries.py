@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolens.llm import decontamination, language, mixing, neardup, pages, quality, sharding, toxicity, urls
+from aerolens.llm import decontamination, language, mixing, nearest, neardup, pages, phrases, quality, sharding, toxicity, urls
 from aerolens.llm.tables import written
 
 #: Hosts and paths with a fixed verdict.
@@ -95,3 +95,16 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page and its length in characters."""
     found = pages.extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the largest inner product, in steps of 1/256."""
+    scaled = F.transform("embedding", lambda x: 256 * x.cast("double"))
+    usable = F.forall(scaled, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    vectors = _table(spark, tables_dir, "embeddings").where(usable).select(F.col("vec_id").alias("id"), F.transform(scaled, F.floor).alias("vector"))
+    return nearest.largest_products(vectors, vectors.where("id % 50 = 0"))
