@@ -106,5 +106,5 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the largest inner product, in steps of 1/256."""
     scaled = F.transform("embedding", lambda x: 256 * x.cast("double"))
     usable = F.forall(scaled, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    vectors = _table(spark, tables_dir, "embeddings").where(usable).select(F.col("vec_id").alias("id"), F.transform(scaled, F.floor).alias("vector"))
+    vectors = _table(spark, tables_dir, "embeddings").where(usable).select(F.col("vec_id").alias("id"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
     return nearest.largest_products(vectors, vectors.where("id % 50 = 0"))

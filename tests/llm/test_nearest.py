@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from aerolens.llm import nearest
+from aerolens.llm import nearest, queries
 
 SCHEMA = "id long, vector array<long>, score string"
 
@@ -49,3 +49,14 @@ def test_odd_vectors(spark):
     usable = {1: [1, 2], 4: [7, 0], 5: [0, 0], 6: [0, 9]}
     assert search(spark, vectors, vectors, 9) == brute_force(usable, usable, 9)
     assert search(spark, [], vectors, 2) == search(spark, vectors, [], 2) == search(spark, [(1, [3])], [(1, [3])], 2) == []
+
+
+def test_query_over_stored_vectors(spark, scratch):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=8).astype("float32").tolist()) for i in range(120)]
+    rows[50] = (50, [float("nan")] * 8)
+    rows[51], rows[52], rows[53] = (51, [float("inf")] * 8), (52, None), (53, [None] * 8)
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    usable = {i: np.floor(256 * np.array(x, "float64")).astype(int).tolist() for i, x in rows if not 50 <= i < 54}
+    got = sorted(tuple(r) for r in queries.nearest_vectors(spark, scratch).collect())
+    assert got == brute_force(usable, {i: usable[i] for i in (0, 100)}, 5)
