@@ -8,6 +8,7 @@ counted exactly over all texts.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,10 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolens.llm.tables import written
-from aerolens.llm.words import mix, spans_hash, text_slices
+from aerolens.llm.words import SLICE_BYTES, mix, spans_hash, text_slices
 
 #: Every shard is spread over all tasks, so its number does not depend on the size of the corpus.
 SHARDS, SHARD_BITS = 4, 8
+#: Mining tells phrases apart by so many bits. A mix-up only adds a phrase that exact counting drops again.
+PHRASE_BITS = 40
 #: Bits of the filter that tells counting tasks which phrases were found: 16 MB, whatever the corpus.
 FILTER_BITS = 27
 #: Groups that rank their phrases apart before the leaders of a language are ranked together.
@@ -29,6 +32,7 @@ RANKING_GROUPS = 64
 _KIND = np.zeros(256, np.uint8)
 _KIND[list(b" \t")] = 1
 _KIND[list(b".,;:!?\n\v\f\r")] = 2
+_PIECE_END = re.compile(rb"[.,;:!?\n\v\f\r]")
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -42,6 +46,19 @@ class Pieces(NamedTuple):
     piece: np.ndarray
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Slices of about half a megabyte; a longer text is cut between pieces, which no phrase crosses."""
+    for part, texts in text_slices(batch, "text", SLICE_BYTES // 2):
+        lo = 0
+        while len(texts) == 1 and len(texts[0]) - lo > SLICE_BYTES:
+            end = _PIECE_END.search(texts[0], lo + SLICE_BYTES)
+            if not end:
+                break
+            yield part, [texts[0][lo : end.end()]]
+            lo = end.end()
+        yield part, [texts[0][lo:]] if lo else texts
+
+
 def split_pieces(texts: list[bytes]) -> Pieces:
     """Lower-cased words of ``texts``; punctuation, line ends and the end of a text close a piece."""
     raw = b"\n".join(texts) + b"\n"
@@ -75,7 +92,7 @@ def phrase_texts(words: Pieces, first: np.ndarray, last: np.ndarray) -> pa.Strin
     at = np.cumsum(keep) - 1
     start, end = at[words.start[first]], at[words.end[last]]
     offsets = np.concatenate([[0], np.cumsum(end - start)])
-    place = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], end - start)
+    place = np.arange(offsets[-1], dtype=np.int32) + np.repeat((start - offsets[:-1]).astype(np.int32), end - start)
     return pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(spaced[place]))
 
 
@@ -83,16 +100,19 @@ def _seeds(part: pa.RecordBatch) -> np.ndarray:
     return part.column("seed").to_numpy(zero_copy_only=False).view(np.uint64)
 
 
+def _number(phrase_hash: np.ndarray) -> np.ndarray:
+    return phrase_hash >> np.uint64(64 - PHRASE_BITS)
+
+
 def _shard_miner(max_words: int):
     """Counts of all phrases of every slice; the low bits of a phrase's number name its shard."""
 
     def mined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in text_slices(batch, "text"):
+            for part, texts in _slices(batch):
                 words = split_pieces(texts)
                 shard = part.column("shard").to_numpy(zero_copy_only=False).astype(np.uint64)
-                low = np.uint64(SHARD_BITS)
-                found = [(h >> low << low) | shard[words.doc[at]] for _, at, h in phrase_hashes(words, _seeds(part), max_words)]
+                found = [_number(h) << np.uint64(SHARD_BITS) | shard[words.doc[at]] for _, at, h in phrase_hashes(words, _seeds(part), max_words)]
                 phrase, count = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(phrase.view(np.int64)), pa.array(count)], ["phrase", "count"])
 
@@ -105,11 +125,11 @@ def _candidate_counter(bitmap, max_words: int):
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = bitmap.value
         for batch in batches:
-            for part, texts in text_slices(batch, "text"):
+            for part, texts in _slices(batch):
                 words = split_pieces(texts)
                 first, last = [], []
                 for n, at, h in phrase_hashes(words, _seeds(part), max_words):
-                    place = h >> np.uint64(SHARD_BITS) & np.uint64((1 << FILTER_BITS) - 1)
+                    place = _number(h) & np.uint64((1 << FILTER_BITS) - 1)
                     at = at[(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
                     first.append(at)
                     last.append(at + n - 1)
@@ -136,6 +156,8 @@ def frequent_phrases(docs: DataFrame, support: int, max_words: int) -> DataFrame
     """Exact counts (``lang``, ``phrase``, ``a``) of all phrases found ``support`` times or more in a language.
 
     ``docs`` has ``lang`` and ``text``. The empty phrase holds the number of all words of a language.
+    Beyond about a hundred million frequent phrases the filter lets most others pass as well; then
+    more rows are shuffled to be counted, with the same result.
     """
     spark = docs.sparkSession
     keyed = docs.select(

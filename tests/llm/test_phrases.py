@@ -46,11 +46,11 @@ def test_phrases_of_odd_texts(spark):
     rows = [
         ("en", "New York is big. New York, NEW YORK; new\tyork  city"), ("en", "new york city"), ("en", None), ("en", ""),
         (None, "ça va bien ça va bien\nça va"), ("de", " . , "), ("en", "new york city"), ("de", "eins zwei"), ("de", "eins\rzwei"),
-        (None, "Ça va"), ("en", "a a a a a a"), ("long", "so it goes on " * 90_000),  # a text longer than one slice
+        (None, "Ça va"), ("en", "a a a a a a"), ("long", "so it goes on " * 90_000), ("cut", "So it goes, on we go. " * 120_000),  # longer than one slice
     ]
     got = check(spark, rows, support=2)
     assert ("en", "new york city") in {(r[0], r[2]) for r in got}
-    assert len(check(spark, rows, support=2, top=1)) == 3
+    assert len(check(spark, rows, support=2, top=1)) == 4
     assert check(spark, rows, support=1, max_words=4)
 
 
