@@ -36,3 +36,30 @@ def initial_bearing_deg(lat1, lon1, lat2, lon2) -> Column:
     y = F.sin(dlon) * F.cos(p2)
     x = F.cos(p1) * F.sin(p2) - F.sin(p1) * F.cos(p2) * F.cos(dlon)
     return F.pmod(F.degrees(F.atan2(y, x)) + 360.0, F.lit(360.0))
+
+
+# Places along each axis of the cube grid; neighbours differ by 1 in each of its three digits.
+_AXIS = 1 << 16
+
+
+def cube_cell(lat, lon, side_km: float, radius_km: float = EARTH_RADIUS_KM) -> Column:
+    """Number of the cube of ``side_km`` that holds a point of the sphere, as LONG.
+
+    A straight line is never longer than the arc between its ends, so points
+    within ``side_km`` of each other lie in the same or in adjacent cubes:
+    their numbers differ by one of :func:`adjacent_cubes`. This holds at the
+    poles and across the 180° meridian, where grids of degrees need special cases.
+    """
+    phi, lam = F.radians(_col(lat)), F.radians(_col(lon))
+    axes = (F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi))
+    x, y, z = (F.floor(a * F.lit(radius_km / side_km)) + _AXIS // 2 for a in axes)
+    return (x * _AXIS + y) * _AXIS + z
+
+
+def adjacent_cubes(half: bool = False) -> list[int]:
+    """Differences between a cube's number and those of its 26 neighbours and itself.
+
+    With ``half``, only one of each opposite two: pairs of points then meet once.
+    """
+    steps = [(x * _AXIS + y) * _AXIS + z for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)]
+    return [s for s in steps if s >= 0] if half else steps
