@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aerolens.functions.codes import decimal_or_null, text_or_null
 from aerolens.schemas import AIRCRAFT_SCHEMA, AIRLINES_SCHEMA, AIRPORTS_SCHEMA
+from aerolens.sources.headers import read_csv_by_header
 
 # Continent code to display name; any other code has no label.
 CONTINENT_NAMES = {
@@ -29,21 +30,18 @@ def read_table(spark: SparkSession, path: str, schema, fmt: str = "parquet", **o
     """Read ``path`` with an explicit schema in Parquet or CSV form.
 
     CSV defaults: comma separator, ``"`` as both quote and escape (a doubled
-    quote is one quote), no header, no null marker; ``options`` override them.
-    With a header, columns are found by name: their order does not matter,
-    unknown ones are ignored and missing ones are NULL.
+    quote is one quote), line breaks allowed inside quotes, no header, no null
+    marker; ``options`` override them. With a header, each file's own first
+    line says where its columns are: their order does not matter, unknown ones
+    are ignored and missing ones are NULL.
     """
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        opts = {"sep": ",", "quote": '"', "escape": '"', "header": "false", "mode": "PERMISSIVE"}
+        opts = {"sep": ",", "quote": '"', "escape": '"', "header": "false", "mode": "PERMISSIVE", "multiLine": "true"}
         opts.update({k: str(v) for k, v in options.items()})
-        if opts["header"].lower() != "true":
-            return reader.options(**opts).csv(path)
-        named = spark.read.options(**opts).csv(path)
-        return named.select(*[
-            (F.col(f.name).try_cast(f.dataType) if f.name in named.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ])
+        if opts["header"].lower() == "true":
+            return read_csv_by_header(spark, path, schema, opts)
+        return reader.options(**opts).csv(path)
     return reader.options(**options).format(fmt).load(path)
 
 
@@ -59,6 +57,15 @@ def read_airports(spark: SparkSession, path: str, fmt: str = "parquet", **option
     return airports_lookup(raw)
 
 
+def import_airports(spark: SparkSession, path: str) -> DataFrame:
+    """The whole airport table from CSV files with headers, all columns but ``id`` as text.
+
+    Text comes back as written, ``NA`` included; only missing and empty fields are NULL.
+    """
+    raw = read_table(spark, path, AIRPORTS_SCHEMA, "csv", header="true")
+    return raw.select("id", *[F.nullif(c, F.lit("")).alias(c) for c in AIRPORTS_SCHEMA.names[1:]])
+
+
 def airports_lookup(raw: DataFrame) -> DataFrame:
     """Project the raw airport table onto the lookup used by the joins."""
     return raw.where(
