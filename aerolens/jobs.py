@@ -22,6 +22,7 @@ from aerolens.plans import indicators as ind
 from aerolens.plans import incremental as inc
 from aerolens.plans import models as md
 from aerolens.plans import network as nw
+from aerolens.plans import proximity as px
 from aerolens.plans import publish as pb
 from aerolens.plans import reports as rp
 from aerolens.schemas import ARCHIVED_LINES_SCHEMA, ENRICHED_COLUMNS
@@ -54,12 +55,21 @@ def airlines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.read_airlines(spark, _path(tables_dir, "airlines"))
 
 
-def enriched_table(spark: SparkSession, tables_dir: str, wide: bool = False) -> DataFrame:
-    args = (
+def all_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Flights, airports, aircraft and airlines."""
+    return (
         flights_table(spark, tables_dir), airports_table(spark, tables_dir),
         aircraft_table(spark, tables_dir), airlines_table(spark, tables_dir),
     )
-    return en.enrich_wide(*args) if wide else en.enrich_flights(*args)
+
+
+def enriched_table(spark: SparkSession, tables_dir: str, wide: bool = False) -> DataFrame:
+    return (en.enrich_wide if wide else en.enrich_flights)(*all_tables(spark, tables_dir))
+
+
+def weighted_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched rows that airlines have not multiplied, for results without airline columns."""
+    return en.enrich_weighted(*all_tables(spark, tables_dir))
 
 
 # Lookups and cleaning.
@@ -125,15 +135,15 @@ def top_regional_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def longest_active_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ind.longest_active_flight(enriched_table(spark, tables_dir))
+    return ind.longest_flight_rows(*all_tables(spark, tables_dir))
 
 
 def mean_distance_by_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ind.mean_distance_by_continent(enriched_table(spark, tables_dir))
+    return ind.mean_distance_by_continent(weighted_table(spark, tables_dir))
 
 
 def top_aircraft_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ind.top_aircraft_model(enriched_table(spark, tables_dir))
+    return ind.top_aircraft_model(weighted_table(spark, tables_dir))
 
 
 def top_models_per_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +151,7 @@ def top_models_per_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_manufacturer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ind.top_manufacturer(enriched_table(spark, tables_dir, wide=True))
+    return ind.top_manufacturer(weighted_table(spark, tables_dir))
 
 
 def top_models_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,15 +159,15 @@ def top_models_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ind.airport_traffic(enriched_table(spark, tables_dir))
+    return ind.airport_traffic(weighted_table(spark, tables_dir))
 
 
 def airport_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ind.airport_imbalance(enriched_table(spark, tables_dir))
+    return ind.airport_imbalance(weighted_table(spark, tables_dir))
 
 
 def airport_imbalance_one_sided(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ind.airport_imbalance(enriched_table(spark, tables_dir), include_one_sided=True)
+    return ind.airport_imbalance(weighted_table(spark, tables_dir), include_one_sided=True)
 
 
 def fleet_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,6 +245,16 @@ def stale_position_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.stale_position_report(flights_table(spark, tables_dir))
 
 
+# Positions.
+
+def near_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return px.near_encounters(flights_table(spark, tables_dir))
+
+
+def landing_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return px.landing_airports(flights_table(spark, tables_dir), airports_table(spark, tables_dir))
+
+
 # Audits.
 
 def unmatched_codes_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ row on purpose: indicators count joined rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,12 @@ PREPARED_COLUMNS = [
 AIRLINE_KEYS = [("airline_icao", "airline_icao"), ("airline_iata", "airline_iata")]
 
 
-def prepared_flights(flights: DataFrame) -> DataFrame:
-    """The columns that enrichment reads of the cleaned rows, one row per (id, snapshot_ts)."""
-    return distinct_flight_rows(clean_flights(flights), PREPARED_COLUMNS)
+def prepared_flights(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns that enrichment reads of the cleaned rows, one row per (id, snapshot_ts).
+
+    ``keep`` names further columns to carry along; repeated deliveries must agree in them.
+    """
+    return distinct_flight_rows(clean_flights(flights), [*PREPARED_COLUMNS, *keep])
 
 
 def airport_role(airports: DataFrame, role: str) -> DataFrame:
@@ -109,13 +114,31 @@ def enrich_airlines_best_match(flights: DataFrame, airlines: DataFrame) -> DataF
     )
 
 
-def enrich_wide(flights: DataFrame, airports: DataFrame, aircraft: DataFrame, airlines: DataFrame) -> DataFrame:
-    """The enriched table plus the extra lookup attributes some reports need."""
-    df = prepared_flights(flights)
-    df = with_airports(df, airports)
-    df = with_aircraft(df, aircraft)
-    df = with_airlines(df, airlines)
-    return df.select(*ENRICHED_COLUMNS, *ENRICHED_EXTRA_COLUMNS)
+def enrich_prepared(prepared: DataFrame, airports: DataFrame, aircraft: DataFrame, airlines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Join all lookups to rows that are already cleaned and free of repeats."""
+    df = with_airlines(with_aircraft(with_airports(prepared, airports), aircraft), airlines)
+    return df.select(*ENRICHED_COLUMNS, *ENRICHED_EXTRA_COLUMNS, *keep)
+
+
+def enrich_wide(flights: DataFrame, airports: DataFrame, aircraft: DataFrame, airlines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The enriched table plus the extra lookup attributes some reports need, and the flight columns ``keep``."""
+    return enrich_prepared(prepared_flights(flights, keep), airports, aircraft, airlines, keep)
+
+
+def enrich_weighted(flights: DataFrame, airports: DataFrame, aircraft: DataFrame, airlines: DataFrame) -> DataFrame:
+    """The enriched rows before airlines multiply them, for results that read no airline column.
+
+    ``n_rows`` tells how many rows of the enriched table each one stands for:
+    the airlines matching its ICAO or its IATA code, or 1 without a match.
+    """
+    df = with_aircraft(with_airports(prepared_flights(flights), airports), aircraft)
+    counts = []
+    for codes in (["airline_icao"], ["airline_iata"], ["airline_icao", "airline_iata"]):
+        name = f"_n{len(counts)}"
+        df = df.join(airlines.groupBy(*codes).agg(F.count("*").alias(name)), codes, "left")
+        counts.append(F.coalesce(F.col(name), F.lit(0)))
+    by_icao, by_iata, by_both = counts
+    return df.withColumn("n_rows", F.greatest(by_icao + by_iata - by_both, F.lit(1))).drop("_n0", "_n1", "_n2")
 
 
 def enrich_flights(flights: DataFrame, airports: DataFrame, aircraft: DataFrame, airlines: DataFrame) -> DataFrame:

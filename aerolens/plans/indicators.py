@@ -2,14 +2,15 @@
 
 Every indicator reads the enriched table and works per ``snapshot_ts``, so a
 history of snapshots is answered in one pass. Counts are of joined rows:
-lookup fan-out counts. Aggregations are hash aggregates with map-side
+lookup fan-out counts. Results that read no airline column also take the
+weighted table, which carries the airlines' part of the fan-out as a number. Aggregations are hash aggregates with map-side
 partial aggregation, so a hot airline or airport never lands whole in one
 task; the rankings then run on the small aggregated tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.operators.ranking import (
@@ -18,15 +19,29 @@ from aerolens.operators.ranking import (
     top_k_per_group,
     top_one_per_group,
 )
-from aerolens.plans.enrich import ENRICHED_COLUMNS, ENRICHED_CTE_SQL, active_flights, regional_rows
+from aerolens.plans.enrich import (
+    ENRICHED_COLUMNS,
+    ENRICHED_CTE_SQL,
+    active_flights,
+    prepared_flights,
+    regional_rows,
+    with_aircraft,
+    with_airlines,
+    with_airports,
+)
 from aerolens.sources.lookups import continent_name
 
 SNAP = "snapshot_ts"
 
 
+def _weight(enriched: DataFrame) -> Column:
+    """How many enriched rows a row stands for: 1, or ``n_rows`` in a weighted table."""
+    return F.col("n_rows") if "n_rows" in enriched.columns else F.lit(1).cast("long")
+
+
 def _counts(df: DataFrame, keys: list[str], counted: str, out: str) -> DataFrame:
     """Rows per group, counting only non-NULL ``counted`` (the NULL group scores 0)."""
-    return df.groupBy(*keys).agg(F.count(counted).alias(out))
+    return df.groupBy(*keys).agg(F.sum(F.when(F.col(counted).isNotNull(), _weight(df)).otherwise(0)).alias(out))
 
 
 def top_airline(enriched: DataFrame) -> DataFrame:
@@ -58,10 +73,22 @@ def longest_active_flight(enriched: DataFrame) -> DataFrame:
     return max_with_ties(rows, [SNAP], "distance").select(*ENRICHED_COLUMNS)
 
 
+def longest_flight_rows(flights: DataFrame, airports: DataFrame, aircraft: DataFrame, airlines: DataFrame) -> DataFrame:
+    """:func:`longest_active_flight` from the flight rows themselves.
+
+    The longest routes are found before aircraft and airlines are joined, so
+    only the winners are multiplied by their matches.
+    """
+    routes = with_airports(prepared_flights(active_flights(flights)), airports).where(F.col("distance").isNotNull())
+    winners = max_with_ties(routes.withColumn("distance", F.round("distance", 3)), [SNAP], "distance")
+    return with_airlines(with_aircraft(winners, aircraft), airlines).select(*ENRICHED_COLUMNS)
+
+
 def mean_distance_by_continent(enriched: DataFrame) -> DataFrame:
     """Per snapshot and origin continent, the mean distance of rows with distance > 0."""
     rows = enriched.where(F.col("distance") > 0).withColumnRenamed("origin_airport_continent", "continent_code")
-    means = rows.groupBy(SNAP, "continent_code").agg(F.avg("distance").alias("distance_mean"))
+    mean = F.sum(F.col("distance") * _weight(rows)) / F.sum(_weight(rows))
+    means = rows.groupBy(SNAP, "continent_code").agg(mean.alias("distance_mean"))
     return means.select(SNAP, "continent_code", continent_name("continent_code").alias("continent_name"), "distance_mean")
 
 
@@ -102,15 +129,16 @@ def airport_movements(enriched: DataFrame) -> DataFrame:
     Each row is expanded into its two endpoints, so both counts come from a
     single shuffle instead of two aggregations and a join.
     """
+    rows, none = _weight(enriched), F.lit(0).cast("long")
     ends = enriched.select(
         SNAP,
         F.explode(F.array(
-            F.struct(F.col("origin_airport_iata").alias("code"), F.lit(1).alias("dep"), F.lit(0).alias("arr")),
-            F.struct(F.col("destination_airport_iata").alias("code"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+            F.struct(F.col("origin_airport_iata").alias("code"), rows.alias("dep"), none.alias("arr")),
+            F.struct(F.col("destination_airport_iata").alias("code"), none.alias("dep"), rows.alias("arr")),
         )).alias("e"),
     ).where(F.col("e.code").isNotNull())
     return ends.groupBy(SNAP, F.col("e.code").alias("airport_iata")).agg(
-        F.sum("e.dep").cast("long").alias("departures"), F.sum("e.arr").cast("long").alias("arrivals")
+        F.sum("e.dep").alias("departures"), F.sum("e.arr").alias("arrivals")
     ).withColumn("difference", F.abs(F.col("departures") - F.col("arrivals")))
 
 
