@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolens.config import new_work_dir
-from aerolens.functions.timeparts import utc_day
+from aerolens.functions.timeparts import more_than_an_hour_after, utc_day
 from aerolens.plans import approx as ap
 from aerolens.plans import audits as au
+from aerolens.plans import backfill as bf
+from aerolens.plans import cube as cu
 from aerolens.plans import enrich as en
 from aerolens.plans import indicators as ind
 from aerolens.plans import incremental as inc
@@ -25,6 +27,7 @@ from aerolens.plans import network as nw
 from aerolens.plans import proximity as px
 from aerolens.plans import publish as pb
 from aerolens.plans import reports as rp
+from aerolens.plans import restate as rs
 from aerolens.schemas import ARCHIVED_LINES_SCHEMA, ENRICHED_COLUMNS
 from aerolens.sources import archive as ar
 from aerolens.sources import raw_zone as rz
@@ -229,6 +232,14 @@ def airframe_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.airframe_utilization(flights_table(spark, tables_dir))
 
 
+def airframe_rotation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.airframe_rotation(flights_table(spark, tables_dir))
+
+
+def traffic_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cu.traffic_cube(*all_tables(spark, tables_dir))
+
+
 def airline_hub_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.airline_hub_share(flights_table(spark, tables_dir))
 
@@ -408,6 +419,29 @@ def indicator_run_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pb.publish_indicators(spark, enriched, DEFAULT_COMPUTED_AT, f"{work}/published")
 
 
+def indicator_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release the indicators of the rows landed in time, then of all rows; return what the second one changed."""
+    work = new_work_dir(spark, "indicator_restatement")
+    flights, *lookups = all_tables(spark, tables_dir)
+    marked = flights.withColumn("late", F.coalesce(more_than_an_hour_after("ingested_at", "snapshot_ts"), F.lit(True)))
+    enriched = pb.store_enriched(spark, en.enrich_wide(marked, *lookups, keep=["late"]), f"{work}/enriched")
+    first = rs.release(spark, enriched.where("not late"), DEFAULT_COMPUTED_AT, f"{work}/published")
+    second = rs.release(spark, enriched, DEFAULT_COMPUTED_AT + dt.timedelta(days=1), f"{work}/published")
+    return rs.release_changes(first, second)
+
+
+def archive_indicator_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compute the seven indicators of every archived snapshot and store them by day."""
+    work = new_work_dir(spark, "archive_indicator_backfill")
+    _, *lookups = all_tables(spark, tables_dir)
+    enriched = bf.enrich_archive(ar.raw_zone_readback(archived_lines_table(spark, tables_dir)), *lookups)
+    enriched.write.parquet(f"{work}/enriched")
+    stored = spark.read.schema(enriched.schema).parquet(f"{work}/enriched")
+    return bf.store_results(spark, bf.indicator_results(stored), f"{work}/indicators").select(
+        "tech_day", "snapshot_dir", "indicator", "category", "subject", "value"
+    )
+
+
 def latest_snapshot(flights: DataFrame):
     return flights.agg(F.max("snapshot_ts")).first()[0]
 
@@ -456,7 +490,7 @@ RAW_ZONE_DATE_RANGE_READ_SQL = rz.date_range_sql(SAMPLE_FIRST_DAY, SAMPLE_LAST_D
 
 INDICATOR_HISTORY_SQL = f"SELECT *, {_COMPUTED_AT_SQL} AS computed_at FROM ({ind.TOP_AIRLINE_SQL}) r"
 
-_INDICATOR_SQL = {
+INDICATOR_SQL = {
     "top_airline": ind.TOP_AIRLINE_SQL,
     "top_regional_airline": ind.TOP_REGIONAL_AIRLINE_SQL,
     "longest_active_flight": ind.LONGEST_ACTIVE_FLIGHT_SQL,
@@ -469,7 +503,23 @@ _INDICATOR_SQL = {
 INDICATOR_RUN_ALL_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS indicator, snapshot_ts, count(*) AS n_rows, {_COMPUTED_AT_SQL} AS computed_at "
     f"FROM ({sql}) r GROUP BY snapshot_ts"
-    for name, sql in _INDICATOR_SQL.items()
+    for name, sql in INDICATOR_SQL.items()
+)
+
+def _counted_sql(name: str, flights: str) -> str:
+    """Result rows of one indicator over ``flights`` as text, with how often each occurs."""
+    sql = INDICATOR_SQL[name].replace("FROM flights", f"FROM {flights}")
+    rounded = "r.* REPLACE (floor(distance_mean * 1000 + 0.5) AS distance_mean)" if name == "mean_distance_by_continent" else "r.*"
+    return f"SELECT snapshot_ts, CAST(x AS VARCHAR) AS x, count(*) AS n FROM (SELECT snapshot_ts, x FROM (SELECT {rounded} FROM ({sql}) r) x) y GROUP BY ALL"
+
+
+INDICATOR_RESTATEMENT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS indicator, snapshot_ts, CAST(sum(greatest(n1 - n2, 0)) AS BIGINT) AS n_withdrawn, CAST(sum(greatest(n2 - n1, 0)) AS BIGINT) AS n_added
+FROM (SELECT snapshot_ts, coalesce(a.n, 0) AS n1, coalesce(b.n, 0) AS n2
+  FROM ({_counted_sql(name, "(SELECT * FROM flights WHERE epoch_us(ingested_at) - epoch_us(snapshot_ts) <= 3600000000)")}) a
+  FULL JOIN ({_counted_sql(name, "flights")}) b USING (snapshot_ts, x)) d
+WHERE n1 <> n2 GROUP BY snapshot_ts"""
+    for name in INDICATOR_SQL
 )
 
 SNAPSHOT_ETL_RUN_SQL = f"""SELECT * FROM ({INDICATOR_RUN_ALL_SQL}) a

@@ -17,7 +17,7 @@ from aerolens.functions.geo import EARTH_RADIUS_KM, haversine_km
 from aerolens.functions.timeparts import delay_seconds, more_than_an_hour_after, utc_day
 from aerolens.operators.ranking import top_k_per_group, top_one_per_group, top_ranked
 from aerolens.plans.enrich import ENRICHED_CTE_SQL, LOOKUPS_SQL, _haversine_sql
-from aerolens.sources.flights import clean_flights, distinct_flight_rows
+from aerolens.sources.flights import clean_flights, distinct_flight_rows, usable_endpoint
 
 SNAP = "snapshot_ts"
 SNAPSHOT_CADENCE_SECONDS = 600
@@ -216,6 +216,23 @@ def airframe_utilization(flights: DataFrame, cadence_minutes: int = 10) -> DataF
     )
 
 
+def airframe_rotation(flights: DataFrame) -> DataFrame:
+    """Per flight, the one before it on the same airframe: the time between and whether the airports connect.
+
+    ``gap_minutes`` is negative when the two overlap; ``connected`` is NULL
+    when an airport is missing. Only one row per flight is ordered.
+    """
+    legs = flight_leg_summary(flights).where("registration <> ''")
+    before = Window.partitionBy("registration").orderBy("first_seen", "id")
+    linked = legs.select(
+        "registration", "id", F.lag("id").over(before).alias("previous_id"),
+        F.lag("destination_airport_iata").over(before).alias("previous_destination"), F.col("origin_airport_iata").alias("origin"),
+        ((F.unix_micros("first_seen") - F.lag(F.unix_micros("last_seen")).over(before)) / 60_000_000).alias("gap_minutes"),
+    ).where("previous_id is not null")
+    known = usable_endpoint("previous_destination") & usable_endpoint("origin")
+    return linked.withColumn("connected", F.when(known, F.col("previous_destination") == F.col("origin")))
+
+
 def airline_hub_share(flights: DataFrame) -> DataFrame:
     """Per operator code, its busiest origin by distinct flights and that origin's share."""
     rows = airline_rows(clean_flights(flights))
@@ -341,6 +358,14 @@ AIRFRAME_UTILIZATION_SQL = f"""SELECT registration, {_DAY} AS day, count(DISTINC
   CAST(10 * count(DISTINCT snapshot_ts) FILTER (WHERE on_ground = 0) AS BIGINT) AS airborne_minutes
 FROM flights WHERE registration IS NOT NULL AND registration <> '' GROUP BY ALL"""
 
+AIRFRAME_ROTATION_SQL = f"""WITH s AS ({FLIGHT_LEG_SUMMARY_SQL}),
+p AS (SELECT registration, id, lag(id) OVER w AS previous_id, lag(destination_airport_iata) OVER w AS previous_destination,
+    origin_airport_iata AS origin, (epoch_us(first_seen) - lag(epoch_us(last_seen)) OVER w) / 60000000 AS gap_minutes
+  FROM s WHERE registration <> '' WINDOW w AS (PARTITION BY registration ORDER BY first_seen, id))
+SELECT *, CASE WHEN previous_destination NOT IN ('N/A', 'NaN') AND origin NOT IN ('N/A', 'NaN')
+  THEN previous_destination = origin END AS connected
+FROM p WHERE previous_id IS NOT NULL"""
+
 AIRLINE_HUB_SHARE_SQL = f"""WITH f AS (SELECT * FROM flights WHERE {_CLEAN} AND {_AIRLINE}),
 o AS (SELECT airline_icao, origin_airport_iata, count(DISTINCT id) AS hub_flights FROM f GROUP BY ALL),
 h AS (SELECT *, row_number() OVER (PARTITION BY airline_icao ORDER BY hub_flights DESC, origin_airport_iata) AS rn FROM o),

@@ -4,6 +4,7 @@ import pytest
 
 from aerolens import jobs
 from aerolens.plans import audits as au
+from aerolens.plans import cube as cu
 from aerolens.plans import enrich as en
 from aerolens.plans import incremental as inc
 from aerolens.plans import indicators as ind
@@ -52,6 +53,8 @@ CASES = [
     (jobs.snapshot_activity, rp.SNAPSHOT_ACTIVITY_SQL),
     (jobs.snapshot_gaps, rp.SNAPSHOT_GAPS_SQL),
     (jobs.airframe_utilization, rp.AIRFRAME_UTILIZATION_SQL),
+    (jobs.airframe_rotation, rp.AIRFRAME_ROTATION_SQL),
+    (jobs.traffic_cube, cu.TRAFFIC_CUBE_SQL),
     (jobs.airline_hub_share, rp.AIRLINE_HUB_SHARE_SQL),
     (jobs.emergency_squawk_events, rp.EMERGENCY_SQUAWK_EVENTS_SQL),
     (jobs.late_row_report, rp.LATE_ROW_REPORT_SQL),
@@ -83,5 +86,7 @@ def test_job_matches_reference_sql(spark, small_dir, job, sql):
 def test_odd_tables_run_the_core_indicators(spark, data_root):
     odd = f"{data_root}/odd"
     for job, sql in [(jobs.top_airline, ind.TOP_AIRLINE_SQL), (jobs.airport_imbalance, ind.AIRPORT_IMBALANCE_SQL),
+                     (jobs.traffic_cube, cu.TRAFFIC_CUBE_SQL), (jobs.mean_distance_by_continent, ind.MEAN_DISTANCE_BY_CONTINENT_SQL),
+                     (jobs.top_aircraft_model, ind.TOP_AIRCRAFT_MODEL_SQL), (jobs.longest_active_flight, ind.LONGEST_ACTIVE_FLIGHT_SQL),
                      (jobs.enrich_airlines_best_match, en.ENRICH_AIRLINES_BEST_MATCH_SQL)]:
         assert_same_rows(job(spark, odd), duck(odd).execute(sql).df())
