@@ -21,9 +21,9 @@ from aerolens.llm.tables import written
 from aerolens.llm.words import SLICE_BYTES, mix, spans_hash, text_slices
 
 #: Every shard is spread over all tasks, so its number does not depend on the size of the corpus.
-SHARDS, SHARD_BITS = 4, 8
-#: Mining tells phrases apart by so many bits. A mix-up only adds a phrase that exact counting drops again.
-PHRASE_BITS = 40
+SHARDS = 4
+#: Phrases are dealt to so many buckets per partition of the corpus, to be counted a bucket at a time.
+BUCKETS_PER_PARTITION = 2
 #: Bits of the filter that tells counting tasks which phrases were found: 16 MB, whatever the corpus.
 FILTER_BITS = 27
 #: Groups that rank their phrases apart before the leaders of a language are ranked together.
@@ -100,21 +100,44 @@ def _seeds(part: pa.RecordBatch) -> np.ndarray:
     return part.column("seed").to_numpy(zero_copy_only=False).view(np.uint64)
 
 
-def _number(phrase_hash: np.ndarray) -> np.ndarray:
-    return phrase_hash >> np.uint64(64 - PHRASE_BITS)
+def _place(phrase_hash: np.ndarray) -> np.ndarray:
+    """Bit of the filter that stands for a phrase: the upper ones of its lower 32 bits."""
+    return (phrase_hash & np.uint64(0xFFFFFFFF)) >> np.uint64(32 - FILTER_BITS)
 
 
-def _shard_miner(max_words: int):
-    """Counts of all phrases of every slice; the low bits of a phrase's number name its shard."""
+def _dealer(max_words: int, buckets: int):
+    """All phrases of every slice, packed by bucket.
 
-    def mined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The upper half of a phrase's hash chooses the bucket. The lower half is
+    kept, with the shard in its last two bits. Mining may thus mix phrases up,
+    which only adds one that exact counting drops again.
+    """
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in _slices(batch):
                 words = split_pieces(texts)
                 shard = part.column("shard").to_numpy(zero_copy_only=False).astype(np.uint64)
-                found = [_number(h) << np.uint64(SHARD_BITS) | shard[words.doc[at]] for _, at, h in phrase_hashes(words, _seeds(part), max_words)]
-                phrase, count = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(phrase.view(np.int64)), pa.array(count)], ["phrase", "count"])
+                found = [
+                    (h >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | h & np.uint64(0xFFFFFFFC) | shard[words.doc[at]]
+                    for _, at, h in phrase_hashes(words, _seeds(part), max_words)
+                ]
+                found = np.sort(np.concatenate(found))
+                bucket, first = np.unique(found >> np.uint64(32), return_index=True)
+                offsets = np.append(first, len(found)).astype(np.int32) * np.int32(4)
+                packed = pa.Array.from_buffers(pa.binary(), len(bucket), [None, pa.py_buffer(offsets), pa.py_buffer(found.astype(np.uint32))])
+                yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int64)), packed], ["bucket", "phrases"])
+
+    return dealt
+
+
+def _bucket_miner(support: int):
+    """Filter bits of the phrases of one bucket that some shard holds often enough."""
+
+    def mined(rows: pa.Table) -> pa.Table:
+        phrase, count = np.unique(np.frombuffer(b"".join(rows["phrases"].to_pylist()), np.uint32), return_counts=True)
+        # a phrase seen ``support`` times is seen support / SHARDS times in some shard
+        return pa.table({"at": np.unique(_place(phrase[count * SHARDS >= support].astype(np.uint64))).astype(np.int64)})
 
     return mined
 
@@ -129,7 +152,7 @@ def _candidate_counter(bitmap, max_words: int):
                 words = split_pieces(texts)
                 first, last = [], []
                 for n, at, h in phrase_hashes(words, _seeds(part), max_words):
-                    place = _number(h) & np.uint64((1 << FILTER_BITS) - 1)
+                    place = _place(h)
                     at = at[(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
                     first.append(at)
                     last.append(at + n - 1)
@@ -163,11 +186,10 @@ def frequent_phrases(docs: DataFrame, support: int, max_words: int) -> DataFrame
     keyed = docs.select(
         "lang", "text", F.xxhash64("lang").alias("seed"), F.pmod(F.xxhash64("text"), F.lit(SHARDS)).cast("int").alias("shard")
     )
-    local = keyed.select("text", "seed", "shard").mapInArrow(_shard_miner(max_words), "phrase long, count long")
-    # a phrase seen ``support`` times is seen support / SHARDS times in some shard
-    local = local.groupBy("phrase").agg(F.sum("count").alias("count")).where(F.col("count") * SHARDS >= support)
-    place = F.shiftrightunsigned("phrase", SHARD_BITS).bitwiseAND((1 << FILTER_BITS) - 1)
-    cells = local.select(place.alias("at")).groupBy(F.shiftright("at", 15).cast("int").alias("cell")).agg(
+    buckets = BUCKETS_PER_PARTITION * keyed.rdd.getNumPartitions()
+    dealt = keyed.select("text", "seed", "shard").mapInArrow(_dealer(max_words, buckets), "bucket long, phrases binary")
+    local = dealt.groupBy("bucket").applyInArrow(_bucket_miner(support), "at long")
+    cells = local.groupBy(F.shiftright("at", 15).cast("int").alias("cell")).agg(
         F.bitmap_construct_agg(F.col("at").bitwiseAND(32767)).alias("bits")
     )
     bitmap = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
