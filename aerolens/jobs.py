@@ -18,6 +18,7 @@ from aerolens.functions.timeparts import more_than_an_hour_after, utc_day
 from aerolens.plans import approx as ap
 from aerolens.plans import audits as au
 from aerolens.plans import backfill as bf
+from aerolens.plans import connections as cn
 from aerolens.plans import cube as cu
 from aerolens.plans import enrich as en
 from aerolens.plans import indicators as ind
@@ -26,6 +27,7 @@ from aerolens.plans import models as md
 from aerolens.plans import network as nw
 from aerolens.plans import proximity as px
 from aerolens.plans import publish as pb
+from aerolens.plans import rebuild as rb
 from aerolens.plans import reports as rp
 from aerolens.plans import restate as rs
 from aerolens.schemas import ARCHIVED_LINES_SCHEMA, ENRICHED_COLUMNS
@@ -266,6 +268,14 @@ def landing_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return px.landing_airports(flights_table(spark, tables_dir), airports_table(spark, tables_dir))
 
 
+def one_stop_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cn.one_stop_connections(flights_table(spark, tables_dir), airports_table(spark, tables_dir))
+
+
+def missed_snapshot_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rb.missed_snapshot_rebuild(flights_table(spark, tables_dir))
+
+
 # Audits.
 
 def unmatched_codes_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ import pytest
 
 from aerolens import jobs
 from aerolens.plans import audits as au
+from aerolens.plans import connections as cn
 from aerolens.plans import cube as cu
 from aerolens.plans import enrich as en
 from aerolens.plans import incremental as inc
 from aerolens.plans import indicators as ind
 from aerolens.plans import network as nw
+from aerolens.plans import rebuild as rb
 from aerolens.plans import reports as rp
 from aerolens.sources import raw_zone as rz
 
@@ -53,6 +55,8 @@ CASES = [
     (jobs.snapshot_activity, rp.SNAPSHOT_ACTIVITY_SQL),
     (jobs.snapshot_gaps, rp.SNAPSHOT_GAPS_SQL),
     (jobs.airframe_utilization, rp.AIRFRAME_UTILIZATION_SQL),
+    (jobs.one_stop_connections, cn.ONE_STOP_CONNECTIONS_SQL),
+    (jobs.missed_snapshot_rebuild, rb.MISSED_SNAPSHOT_REBUILD_SQL),
     (jobs.airframe_rotation, rp.AIRFRAME_ROTATION_SQL),
     (jobs.traffic_cube, cu.TRAFFIC_CUBE_SQL),
     (jobs.airline_hub_share, rp.AIRLINE_HUB_SHARE_SQL),
