@@ -336,6 +336,10 @@ def airport_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nw.airport_pagerank(flights_table(spark, tables_dir))
 
 
+def airport_pagerank_convergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nw.airport_pagerank_convergence(flights_table(spark, tables_dir))
+
+
 def hop_count_from_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nw.hop_count_from_hub(flights_table(spark, tables_dir))
 

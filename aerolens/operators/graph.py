@@ -66,14 +66,19 @@ def pagerank(
 
     ``nodes`` has ``node``; ``edges`` has ``src``, ``dst`` and ``weight``.
     Iterates ``r(b) = (1-d)/N + d·(Σ r(a)·w(a,b)/W(a) + Σ_{W(a)=0} r(a)/N)``
-    until the L1 change falls below ``tol``. The change shrinks by the factor
+    until the ranks' L1 change is at most ``tol``. The change shrinks by the factor
     ``damping`` a round at least, so the loop ends for any ``damping`` below 1
     and a ``tol`` above rounding noise. Returns (node, rank).
     """
+    return pagerank_rounds(nodes, edges, damping, tol)[0]
+
+
+def pagerank_rounds(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> tuple[DataFrame, list[float]]:
+    """The result of :func:`pagerank` and the L1 change of each of its rounds."""
     nodes = nodes.select("node").distinct()
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
+        return nodes.withColumn("rank", F.lit(None).cast("double")), []
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     trans = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
     trans = _cut(trans)
@@ -82,8 +87,8 @@ def pagerank(
     )
     state = _cut(state)
     dangling_mass = state.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    delta = float("inf")
-    while delta >= tol:
+    changes: list[float] = []
+    while not changes or changes[-1] > tol:
         contrib = trans.join(state.select(F.col("node").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
@@ -97,8 +102,9 @@ def pagerank(
             F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm"),
         ).first()
         state = new.drop("old")
-        dangling_mass, delta = stats["dm"] or 0.0, stats["delta"]
-    return state.select("node", "rank")
+        dangling_mass = stats["dm"] or 0.0
+        changes.append(stats["delta"])
+    return state.select("node", "rank"), changes
 
 
 def bfs_hops(start: str, edges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.operators.graph import bfs_hops, connected_components, pagerank
+from aerolens.operators.graph import bfs_hops, connected_components, pagerank, pagerank_rounds
 from aerolens.operators.ranking import top_one_per_group
 from aerolens.sources.flights import clean_flights
 
@@ -36,6 +36,12 @@ def airport_pagerank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-
     return ranks.select(F.col("node").alias("airport_iata"), "rank")
 
 
+def airport_pagerank_convergence(flights: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
+    """How much the ranks of :func:`airport_pagerank` change in each round, summed over all airports."""
+    changes = pagerank_rounds(route_nodes(flights), route_edges(flights), damping, tol)[1]
+    return flights.sparkSession.createDataFrame(list(enumerate(changes, 1)), "round INT, l1_change DOUBLE")
+
+
 def busiest_origin(flights: DataFrame) -> str | None:
     """The origin code with most distinct flights, ties to the smallest code."""
     per_origin = clean_flights(flights).groupBy("origin_airport_iata").agg(F.countDistinct("id").alias("n"))
