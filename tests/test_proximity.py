@@ -7,7 +7,6 @@ import pytest
 
 from aerolens import jobs
 from aerolens.plans import proximity as px
-from aerolens.schemas import FLIGHTS_SCHEMA
 
 from builders import SNAP, airports_df, flight, flights_df
 from helpers import assert_same_rows, duck
