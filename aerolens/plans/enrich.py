@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.functions.geo import EARTH_RADIUS_KM, haversine_km
-from aerolens.operators.joins import best_key_join, either_key_join, lookup_join
+from aerolens.operators.joins import best_key_join, either_key_join, either_key_matches, lookup_join, union_of_matches
+from aerolens.operators.version_log import valid_at
 from aerolens.schemas import ENRICHED_COLUMNS, ENRICHED_EXTRA_COLUMNS
 from aerolens.sources.flights import clean_flights, distinct_flight_rows
 
@@ -108,6 +109,18 @@ def enrich_airlines(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     )
 
 
+def enrich_airlines_as_known(flights: DataFrame, versions: DataFrame) -> DataFrame:
+    """Like ``enrich_airlines``, but each row meets only the airline versions that were valid at its snapshot.
+
+    ``versions`` holds the airline lookup with ``valid_from`` and ``valid_to``.
+    """
+    payload = ["airline_name", "valid_from", "valid_to"]
+    df = either_key_matches(prepared_flights(flights), versions, AIRLINE_KEYS, payload, "airline_id")
+    known = F.filter(union_of_matches(AIRLINE_KEYS), lambda v: valid_at(v, F.col("snapshot_ts")))
+    columns = ["id", "snapshot_ts", "airline_icao", "airline_iata"]
+    return df.select(*columns, F.explode_outer(known).alias("_v")).select(*columns, "_v.airline_id", *[f"_v.{c}" for c in payload])
+
+
 def enrich_airlines_best_match(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     return with_best_airline(prepared_flights(flights), airlines).select(
         "id", "snapshot_ts", "airline_icao", "airline_iata", "airline_id", "airline_name", "match_kind"
