@@ -32,6 +32,7 @@ from aerolens.plans import reports as rp
 from aerolens.plans import restate as rs
 from aerolens.schemas import ARCHIVED_LINES_SCHEMA, ENRICHED_COLUMNS
 from aerolens.sources import archive as ar
+from aerolens.sources import compaction as cz
 from aerolens.sources import raw_zone as rz
 from aerolens.sources import flights as fl
 from aerolens.sources import lookups as lk
@@ -386,6 +387,18 @@ def ingest_snapshots_to_raw_zone(spark: SparkSession, tables_dir: str) -> DataFr
 SAMPLE_FIRST_DAY, SAMPLE_LAST_DAY = "2026-03-03", "2026-03-04"
 
 
+def raw_zone_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive and merge the rows landed in time, then the late ones, and report each day's rows and files."""
+    flights = flights_table(spark, tables_dir)
+    late = F.coalesce(more_than_an_hour_after("ingested_at", "snapshot_ts"), F.lit(True))
+    zone = cz.CompactedZone(spark, new_work_dir(spark, "raw_zone_compaction"))
+    for landed in (flights.where(~late), flights.where(late)):
+        zone.archive(landed)
+        zone.merge()
+        zone.remove_replaced()
+    return zone.day_report()
+
+
 def raw_zone_date_range_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "raw_zone")
     rz.write_raw_zone(flights_table(spark, tables_dir), root)

@@ -1,57 +1,18 @@
-"""Approximate aggregates that bound what crosses the shuffle."""
+"""Items that hold a large share of all rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def heavy_hitters(df: DataFrame, keys: Sequence[str], support: float, epsilon: float) -> DataFrame:
-    """Items (``keys`` combinations) whose share of the rows may reach ``support``.
+def heavy_hitters(df: DataFrame, keys: Sequence[str], support: float) -> DataFrame:
+    """Items (``keys`` combinations) that hold at least ``support`` of the rows: their ``n_rows`` and all rows' ``n_total``.
 
-    Each partition counts its items and forwards only those holding at
-    least ``epsilon`` of its own rows, at most ``1/epsilon`` per partition,
-    so the shuffle is bounded by partitions × 1/epsilon however many
-    distinct items exist. Summing the forwarded counts underestimates an
-    item by less than ``epsilon·N``; items whose estimate reaches
-    ``(support - epsilon)·N`` are returned. Hence every item with a true
-    share of at least ``support`` is listed, every listed item has a true
-    share of at least ``support - epsilon``, and each estimate ``n_est`` is
-    within ``epsilon·N`` below the exact count. Also returns ``n_total`` (N).
+    Each task counts its own rows before the shuffle, so a frequent item
+    reaches it once per task. NULL is an item like any other.
     """
-    keys = list(keys)
-    key_schema = [df.schema[k] for k in keys]
-    out_schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in key_schema]
-        + [T.StructField("_local", T.LongType(), False), T.StructField("_rows", T.LongType(), False)]
-    )
-
-    def count_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: pd.Series | None = None
-        n = 0
-        for pdf in batches:
-            n += len(pdf)
-            c = pdf.groupby(keys, dropna=False, sort=False).size()
-            totals = c if totals is None else totals.add(c, fill_value=0)
-        if n == 0:
-            return
-        kept = totals[totals >= epsilon * n].astype("int64")
-        res = kept.reset_index(name="_local")
-        res["_rows"] = 0
-        # One marker row per partition carries its row count.
-        marker = {k: [None] for k in keys}
-        marker.update({"_local": [0], "_rows": [n]})
-        yield pd.concat([res, pd.DataFrame(marker)], ignore_index=True)
-
-    partial = df.select(*keys).mapInPandas(count_partition, out_schema)
-    agg = partial.groupBy(*keys).agg(F.sum("_local").alias("n_est"), F.sum("_rows").alias("_rows"))
-    total = agg.agg(F.sum("_rows")).first()[0] or 0
-    return (
-        agg.where(F.col("n_est") > 0)
-        .where(F.col("n_est") >= F.lit((support - epsilon) * total))
-        .select(*keys, F.col("n_est").cast("long").alias("n_est"), F.lit(total).cast("long").alias("n_total"))
-    )
+    counts = df.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    return counts.crossJoin(counts.agg(F.sum("n_rows").alias("n_total"))).where(F.col("n_rows") >= support * F.col("n_total"))

@@ -31,14 +31,10 @@ def approx_distance_quantiles_by_continent(enriched: DataFrame, accuracy: int =
     ).select("continent_code", "n_rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_top_routes(flights: DataFrame, support: float = 0.005, epsilon: float = 0.001) -> DataFrame:
-    """Routes holding at least ``support`` of the cleaned, de-repeated rows, with estimates.
-
-    See ``heavy_hitters``: listed routes hold at least ``support - epsilon``
-    of the rows and each estimate is within ``epsilon·N`` of the exact count.
-    """
-    hh = heavy_hitters(prepared_flights(flights), ["origin_airport_iata", "destination_airport_iata"], support, epsilon)
-    return hh.select("origin_airport_iata", "destination_airport_iata", F.col("n_est").alias("n_rows_est"))
+def approx_top_routes(flights: DataFrame, support: float = 0.005) -> DataFrame:
+    """Routes holding at least ``support`` of the cleaned, de-repeated rows; the counts are exact."""
+    routes = heavy_hitters(prepared_flights(flights), ["origin_airport_iata", "destination_airport_iata"], support)
+    return routes.select("origin_airport_iata", "destination_airport_iata", F.col("n_rows").alias("n_rows_est"))
 
 
 # Reference SQL (DuckDB dialect): the exact quantities the estimates approximate.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.operators.joins import either_key_matches, match_count, union_of_matches
@@ -41,33 +41,32 @@ def implausible_position_quarantine(flights: DataFrame, rules=None) -> DataFrame
     return implausible_rows(flights, rules).select("id", SNAP, "reason")
 
 
-def _codes(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNotNull()).select(F.col(col).alias("_code")).distinct()
+def _codes(df: DataFrame, kind: str, code: str) -> DataFrame:
+    return df.where(F.col(code).isNotNull()).select(F.lit(kind).alias("kind"), F.col(code).alias("code")).distinct()
 
 
 def unmatched_codes_report(flights: DataFrame, airports: DataFrame, aircraft: DataFrame, airlines: DataFrame) -> DataFrame:
-    """Rows per (kind, code) whose airport, aircraft or airline code matches no lookup row."""
-    rows = prepared_flights(flights)
-    ap_codes = _codes(airports, "iata_code")
-    ends = endpoint_roles(rows, []).join(ap_codes, F.col("code") == F.col("_code"), "left_anti")
-    airport = ends.groupBy(F.lit("airport").alias("kind"), "code").agg(F.count("*").alias("n_rows"))
-
-    ac_codes = _codes(aircraft, "aircraft_code")
-    ac_rows = rows.where(F.col("aircraft_code").isNotNull() & (F.col("aircraft_code") != ""))
-    ac_rows = ac_rows.join(ac_codes, F.col("aircraft_code") == F.col("_code"), "left_anti")
-    craft = ac_rows.groupBy(F.lit("aircraft").alias("kind"), F.col("aircraft_code").alias("code")).agg(F.count("*").alias("n_rows"))
-
-    icao_codes = _codes(airlines, "airline_icao")
-    iata_codes = _codes(airlines, "airline_iata")
-    al_rows = rows.join(icao_codes, F.col("airline_icao") == F.col("_code"), "left_anti")
-    al_rows = al_rows.join(iata_codes, F.col("airline_iata") == F.col("_code"), "left_anti")
-    icao_usable = F.col("airline_icao").isNotNull() & (F.col("airline_icao") != "")
-    iata_usable = F.col("airline_iata").isNotNull() & (F.col("airline_iata") != "")
-    al_rows = al_rows.where(icao_usable | iata_usable).withColumn(
-        "code", F.when(icao_usable, F.col("airline_icao")).otherwise(F.col("airline_iata"))
+    """Rows per (kind, code) whose airport, aircraft or airline code matches no lookup row.
+
+    Every row names its codes once. They are counted first, and only the
+    counts meet the lookups. An airline has a second code to match by.
+    """
+    def named(kind: str, code: str, second: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(code).alias("code"), second.alias("second"))
+
+    none = F.lit(None).cast("string")
+    names = F.array(
+        named("airport", "origin_airport_iata", none), named("airport", "destination_airport_iata", none),
+        named("aircraft", "aircraft_code", none), named("airline", "airline_icao", F.col("airline_iata")),
     )
-    line = al_rows.groupBy(F.lit("airline").alias("kind"), "code").agg(F.count("*").alias("n_rows"))
-    return airport.unionByName(craft).unionByName(line)
+    counts = prepared_flights(flights).select(F.inline(names)).groupBy("kind", "code", "second").agg(F.count("*").alias("n_rows"))
+    known = _codes(airports, "airport", "iata_code").union(_codes(aircraft, "aircraft", "aircraft_code")).union(_codes(airlines, "airline", "airline_icao"))
+    second = _codes(airlines, "airline", "airline_iata").withColumnRenamed("code", "second")
+    missed = counts.join(known, ["kind", "code"], "left_anti").join(second, ["kind", "second"], "left_anti")
+    # an empty airport code is reported; other kinds need a code to report
+    shown = F.when(F.col("kind") == "airport", F.col("code")).otherwise(F.coalesce(F.nullif("code", F.lit("")), F.nullif("second", F.lit(""))))
+    missed = missed.withColumn("code", shown).where("code is not null")
+    return missed.groupBy("kind", "code").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def lookup_key_duplicates(airports: DataFrame, aircraft: DataFrame, airlines: DataFrame) -> DataFrame:

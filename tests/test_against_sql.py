@@ -12,6 +12,7 @@ from aerolens.plans import indicators as ind
 from aerolens.plans import network as nw
 from aerolens.plans import rebuild as rb
 from aerolens.plans import reports as rp
+from aerolens.sources import compaction as cz
 from aerolens.sources import raw_zone as rz
 
 from helpers import assert_same_rows, duck
@@ -70,6 +71,7 @@ CASES = [
     (jobs.implausible_position_quarantine, au.IMPLAUSIBLE_POSITION_QUARANTINE_SQL),
     (jobs.hop_count_from_hub, nw.HOP_COUNT_FROM_HUB_SQL),
     (jobs.ingest_snapshots_to_raw_zone, rz.INGEST_SNAPSHOTS_TO_RAW_ZONE_SQL),
+    (jobs.raw_zone_compaction, cz.RAW_ZONE_COMPACTION_SQL),
     (jobs.raw_zone_date_range_read, jobs.RAW_ZONE_DATE_RANGE_READ_SQL),
     (jobs.staged_publish, ind.MEAN_DISTANCE_BY_CONTINENT_SQL),
     (jobs.indicator_history, jobs.INDICATOR_HISTORY_SQL),

@@ -151,12 +151,9 @@ def test_heavy_hitters_against_exact_counts(spark):
     df = spark.createDataFrame([(k,) for k in keys], "k STRING").repartition(8)
     n = len(keys)
     exact = Counter(keys)
-    got = {r.k: r.n_est for r in heavy_hitters(df, ["k"], 0.005, 0.001).collect()}
-    for k, c in exact.items():
-        if c >= 0.005 * n:
-            assert k in got
-    for k, est in got.items():
-        assert exact[k] >= 0.004 * n and abs(exact[k] - est) <= 0.001 * n
+    got = {r.k: r.n_rows for r in heavy_hitters(df, ["k"], 0.005).collect()}
+    assert got == {k: c for k, c in exact.items() if c >= 0.005 * n}
+    assert heavy_hitters(df.limit(0), ["k"], 0.005).count() == 0
 
 
 def test_graph_algorithms_against_brute_force(spark):
