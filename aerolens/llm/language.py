@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,17 +22,18 @@ from aerolens.llm.tables import maybe_among, written
 from aerolens.llm.words import PURE_WORDS, mix, split_words, text_slices
 
 UNKNOWN = "und"
-#: Longest piece, and the length at which a longer word is cut before segmentation, in bytes.
-PIECE_BYTES, WORD_BYTES = 12, 32
+#: A forward pass is scaled back to 1 after this many bytes, so that long words don't fall below the smallest number.
+RESCALE_BYTES = 8
 _BASE = np.uint64(0x100000001B3)
 _FRONT, _INSIDE = np.uint64(0x9AE16A3B2F90404F), np.uint64(0xC3A5C85C97CB3127)
 
 
 class Pieces(NamedTuple):
-    """Sorted piece hashes, and a bitmap over their low bits that rules most other strings out."""
+    """Sorted piece hashes, a bitmap over their low bits that rules most other strings out, and the longest piece's bytes."""
 
     hashes: np.ndarray
     maybe: np.ndarray
+    longest: int
 
 
 def load_pieces(path: str | None = None) -> Pieces:
@@ -43,15 +45,17 @@ def load_pieces(path: str | None = None) -> Pieces:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     hashes = {_piece_hash(seed, bytes([b])) for b in range(256) for seed in (_FRONT, _INSIDE)}
+    longest = 1
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i).lower()
         text = piece.lstrip("▁").encode()
-        if 0 < len(text) <= PIECE_BYTES and not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)):
+        if text.translate(PURE_WORDS) == text and text and not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)):
+            longest = max(longest, len(text))
             hashes.add(_piece_hash(_FRONT if piece[0] == "▁" else _INSIDE, text))
     found = np.array(sorted(hashes), np.uint64)
     maybe = np.zeros(1 << 20, bool)
     maybe[found & np.uint64(0xFFFFF)] = True
-    return Pieces(found, maybe)
+    return Pieces(found, maybe, longest)
 
 
 def _piece_hash(seed: np.uint64, text: bytes) -> int:
@@ -62,10 +66,21 @@ def _piece_hash(seed: np.uint64, text: bytes) -> int:
 
 
 class Lattice(NamedTuple):
-    """Distinct words of some texts and every piece that fits in them, by start and end."""
+    """Distinct words of some texts and every piece that fits in them.
 
-    length: np.ndarray
-    arcs: list[tuple[int, int, np.ndarray, np.ndarray]]
+    Words are cut where no piece reaches across, which changes no sum. Each
+    part has a place for every boundary between its bytes. Pieces lead from
+    one place to another, ordered by the distance from their part's start;
+    ``steps`` holds where each distance begins.
+    """
+
+    start: np.ndarray
+    end: np.ndarray
+    piece: np.ndarray
+    steps: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    part_word: np.ndarray
     doc: np.ndarray
     word: np.ndarray
 
@@ -74,59 +89,75 @@ def segmentations(texts: list[bytes], pieces: Pieces) -> Lattice:
     words = split_words(texts, PURE_WORDS)
     _, first, word = np.unique(words.hash, return_index=True, return_inverse=True)
     size = words.end[first] - words.start[first]
-    parts = -(-size // WORD_BYTES)
-    part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    begin = np.repeat(words.start[first], parts) + part * WORD_BYTES
-    length = np.minimum(np.repeat(size, parts) - part * WORD_BYTES, WORD_BYTES)
-    # rows in order of falling length, so the words that reach a byte are always the first ones
-    order = np.argsort(-length, kind="stable")
-    begin, length = begin[order], length[order]
-    grid = words.data[np.minimum(begin[:, None] + np.arange(WORD_BYTES), len(words.data) - 1)].astype(np.uint64) + np.uint64(1)
-    reach = np.searchsorted(-length, -np.arange(WORD_BYTES + 1), "right")
-    arcs = []
-    for s in range(int(length[0]) if len(length) else 0):
-        h = np.full(reach[s + 1], _FRONT if s == 0 else _INSIDE)
-        for e in range(s + 1, min(s + PIECE_BYTES, WORD_BYTES) + 1):
-            h = h[: reach[e]] * _BASE + grid[: reach[e], e - 1]
-            if not len(h):
-                break
-            key = mix(h)
-            row = np.flatnonzero(pieces.maybe[key & np.uint64(0xFFFFF)])
-            piece = np.minimum(np.searchsorted(pieces.hashes, key[row]), len(pieces.hashes) - 1)
-            true = pieces.hashes[piece] == key[row]
-            arcs.append((s, e, row[true], piece[true]))
-    # every occurrence of a word stands for all its parts
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    start = np.cumsum(parts) - parts
-    times = parts[word]
-    at = np.repeat(start[word] - (np.cumsum(times) - times), times) + np.arange(times.sum())
-    return Lattice(length, arcs, np.repeat(words.doc, times), place[at])
-
-
-def forward(lattice: Lattice, p: np.ndarray) -> np.ndarray:
-    """Probability of the first bytes of each word under each language, (bytes + 1, words, languages)."""
-    a = np.zeros((WORD_BYTES + 1, len(lattice.length), p.shape[1]))
-    a[0] = 1
-    for s, e, row, piece in lattice.arcs:
-        a[e, row] += a[s, row] * p[piece]
-    return a
+    begin = np.cumsum(size) - size
+    at = np.arange(size.sum())
+    left = np.repeat(begin + size, size) - at
+    chars = words.data[np.repeat(words.start[first] - begin, size) + at].astype(np.uint64) + np.uint64(1)
+    h = np.full(len(at), _INSIDE)
+    h[begin] = _FRONT
+    starts, lengths, found = [at[:0]], [at[:0]], [at[:0]]
+    for n in range(1, pieces.longest + 1):
+        fits = left[at] >= n
+        at = at[fits]
+        h = h[fits] * _BASE + chars[at + n - 1]
+        key = mix(h)
+        row = np.flatnonzero(pieces.maybe[key & np.uint64(0xFFFFF)])
+        piece = np.minimum(np.searchsorted(pieces.hashes, key[row]), len(pieces.hashes) - 1)
+        true = pieces.hashes[piece] == key[row]
+        starts.append(at[row[true]])
+        lengths.append(np.full(true.sum(), n))
+        found.append(piece[true])
+    start, length, piece = np.concatenate(starts), np.concatenate(lengths), np.concatenate(found)
+    across = np.cumsum(np.bincount(start + 1, minlength=len(chars) + 1) - np.bincount(start + length, minlength=len(chars) + 1))
+    whole = across[: len(chars)] == 0
+    part, opening = np.cumsum(whole) - 1, np.flatnonzero(whole)
+    distance = start - opening[part[start]]
+    order = np.argsort(distance, kind="stable")
+    place = (start + part[start])[order]
+    number = np.arange(len(opening))
+    return Lattice(
+        place, place + length[order], piece[order], np.append(0, np.cumsum(np.bincount(distance))),
+        opening + number, np.append(opening[1:], len(chars))[: len(opening)] + number, np.searchsorted(begin, opening, "right") - 1, words.doc, word,
+    )
+
+
+def forward(lattice: Lattice, p: np.ndarray, longest: int) -> np.ndarray:
+    """Log probability of the bytes before each place of its part, under each language: (places, languages)."""
+    a = np.zeros((len(lattice.first) and lattice.last[-1] + 1, p.shape[1]))
+    scale = np.zeros_like(a)
+    a[lattice.first] = 1
+    first, last = lattice.first, lattice.last
+    for s, (lo, hi) in enumerate(pairwise(lattice.steps.tolist())):
+        if s and s % RESCALE_BYTES == 0:
+            open_ = last - first > s
+            first, last = first[open_], last[open_]
+            near = first[:, None] + s + np.arange(longest)
+            row, _ = np.nonzero(near <= last[:, None])
+            near, by = near[near <= last[:, None]], a[first + s]
+            a[near] /= by[row]
+            scale[near] += np.log(by)[row]
+        a[lattice.end[lo:hi]] += a[lattice.start[lo:hi]] * p[lattice.piece[lo:hi]]
+    return np.log(a) + scale
+
+
+def word_scores(lattice: Lattice, p: np.ndarray, longest: int) -> np.ndarray:
+    """Log probability of each distinct word under each language, summed over all its segmentations."""
+    ends = forward(lattice, p, longest)[lattice.last]
+    return np.stack([np.bincount(lattice.part_word, ends[:, i]) for i in range(p.shape[1])], 1)
 
 
 def expected_counts(texts: list[bytes], pieces: Pieces, p: np.ndarray) -> np.ndarray:
     """How often each piece is expected in ``texts`` over all segmentations, for one language's ``p``."""
     lattice = segmentations(texts, pieces)
-    a = forward(lattice, p[:, None])[:, :, 0]
-    rows = np.arange(len(lattice.length))
-    b = np.zeros_like(a)
-    b[lattice.length, rows] = 1
-    weight = np.bincount(lattice.word, minlength=len(rows)) / a[lattice.length, rows]
-    counts = np.zeros(len(p))
-    for s, e, row, piece in reversed(lattice.arcs):
-        through = p[piece] * b[e, row]
-        b[s, row] += through
-        counts += np.bincount(piece, a[s, row] * through * weight[row], len(p))
-    return counts
+    a = forward(lattice, p[:, None], pieces.longest)[:, 0]
+    # share of the ways to the piece's end that come through the piece
+    share = np.exp(a[lattice.start] - a[lattice.end]) * p[lattice.piece]
+    passed = np.zeros(len(a))
+    passed[lattice.last] = np.bincount(lattice.word)[lattice.part_word] if len(a) else 0
+    for lo, hi in reversed(list(pairwise(lattice.steps.tolist()))):
+        share[lo:hi] *= passed[lattice.end[lo:hi]]
+        np.add.at(passed, lattice.start[lo:hi], share[lo:hi])
+    return np.bincount(lattice.piece, share, len(p))
 
 
 class Model(NamedTuple):
@@ -203,7 +234,7 @@ def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
                 found, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
                 if model.languages:
                     lattice = segmentations(texts, model.pieces)
-                    by_word = np.log(forward(lattice, model.p)[lattice.length, np.arange(len(lattice.length))])
+                    by_word = word_scores(lattice, model.p, model.pieces.longest)
                     total = np.stack([np.bincount(lattice.doc, by_word[lattice.word, i], len(texts)) for i in range(len(model.languages))], 1)
                     share = np.exp(total - total.max(axis=1, keepdims=True))
                     share /= share.sum(axis=1, keepdims=True)

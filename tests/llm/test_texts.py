@@ -1,5 +1,6 @@
 """Chat formatting, language identification, main text of pages, mixing and sharding on small tables."""
 
+import math
 import random
 import re
 from functools import cache
@@ -35,16 +36,34 @@ def test_language_sums_all_segmentations():
         @cache
         def rest(s):
             total = float(s == len(word))
-            for e in range(s + 1, min(len(word), s + language.PIECE_BYTES) + 1):
+            for e in range(s + 1, min(len(word), s + pieces.longest) + 1):
                 i = number.get(language._piece_hash(language._INSIDE if s else language._FRONT, word[s:e]))
                 total += p[i, 0] * rest(e) if i is not None else 0
             return total
 
         return rest(0)
 
-    for word in ("a", "the", "international", "élève", "straßenbahn"):
-        lattice = language.segmentations([word.encode()], pieces)
-        assert language.forward(lattice, p)[lattice.length[0], 0, 0] == pytest.approx(summed(word.encode()))
+    # the Russian word is 42 bytes long; the Japanese one has no blanks
+    texts = ["a", "the", "international", "élève", "straßenbahn", "достопримечательности", "東京都庁舎展望室と周辺の公園" * 3]
+    lattice = language.segmentations([" ".join(texts).encode()], pieces)
+    scores = language.word_scores(lattice, p, pieces.longest)[:, 0]
+    assert scores[lattice.word] == pytest.approx([math.log(summed(word.encode())) for word in texts])
+    long = language.word_scores(language.segmentations([b"e" * 20_000], pieces), p, pieces.longest)
+    assert np.isfinite(long).all()
+
+
+def test_expected_pieces_cover_every_byte():
+    pieces = language.load_pieces()
+    p = np.random.default_rng(2).random(len(pieces.hashes)) / 100
+    text = "the достопримечательности the straßenbahn".encode()
+    got = language.expected_counts([text, b"", b"the"], pieces, p)
+    # a piece's expected count is the slope of the log probability in the log of its own probability
+    for piece in np.flatnonzero(got > 0.1)[:12]:
+        more = p.copy()
+        more[piece] *= 1 + 1e-6
+        lattice = language.segmentations([text, b"", b"the"], pieces)
+        score = [language.word_scores(lattice, q[:, None], pieces.longest)[lattice.word].sum() for q in (p, more)]
+        assert (score[1] - score[0]) / 1e-6 == pytest.approx(got[piece], rel=1e-3)
 
 
 def test_language_sample_holds_different_texts(spark):
