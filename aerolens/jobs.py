@@ -20,6 +20,7 @@ from aerolens.plans import audits as au
 from aerolens.plans import backfill as bf
 from aerolens.plans import connections as cn
 from aerolens.plans import cube as cu
+from aerolens.plans import daily as dl
 from aerolens.plans import enrich as en
 from aerolens.plans import indicators as ind
 from aerolens.plans import incremental as inc
@@ -482,6 +483,15 @@ def snapshot_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
                            airlines_table(spark, tables_dir), snapshot, DEFAULT_COMPUTED_AT, work)
 
 
+def etl_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole job once for every date on which rows landed; return what is published in the end."""
+    work = new_work_dir(spark, "etl_daily_runs")
+    flights, *lookups = all_tables(spark, tables_dir)
+    for day in dl.landing_days(flights):
+        dl.run_day(spark, flights, *lookups, day, work)
+    return dl.published_results(spark, work)
+
+
 # Incremental loads.
 
 LANDING_STEP = dt.timedelta(hours=24)
@@ -552,6 +562,9 @@ WHERE n1 <> n2 GROUP BY snapshot_ts"""
 SNAPSHOT_ETL_RUN_SQL = f"""SELECT * FROM ({INDICATOR_RUN_ALL_SQL}) a
 WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM flights)"""
 
+ETL_DAILY_RUNS_SQL = f"""SELECT indicator, snapshot_ts, n_rows, run_date FROM ({INDICATOR_RUN_ALL_SQL}) a
+JOIN (SELECT snapshot_ts, max(CAST(timezone('UTC', ingested_at) AS DATE)) AS run_date FROM flights GROUP BY snapshot_ts) r USING (snapshot_ts)"""
+
 
 # Models.
 

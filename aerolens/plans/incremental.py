@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolens.functions.timeparts import utc_day, utc_snapshot_id
+from aerolens.functions.timeparts import utc_day
 from aerolens.operators.commit_log import CommitLog
+from aerolens.operators.snapshot_log import SnapshotLog
 from aerolens.operators.upsert_log import UpsertLog
 from aerolens.plans.enrich import enrich_flights
 from aerolens.schemas import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
 
 KEY = ["id", "snapshot_ts"]
+ENRICHED = "flights"
 BRONZE_SCHEMA = T.StructType([
     *FLIGHTS_SCHEMA.fields, T.StructField("snapshot_date", T.DateType()), T.StructField("attempt", T.StringType()),
 ])
@@ -133,37 +135,27 @@ def refresh_enriched_run(
 ) -> dict:
     """Recompute, in the enriched table, every snapshot that received rows up to ``cutoff``.
 
-    The table is partitioned by snapshot date and snapshot id; dynamic
-    partition overwrite replaces exactly the touched snapshots, each
-    recomputed from all rows landed for it so far. Repeating a run writes
-    the same partitions again.
+    Each is recomputed from all rows landed for it so far. The run's rows
+    become visible with its commit record, in place of the earlier ones of
+    those snapshots, so readers never see half a run.
     """
-    log = CommitLog(spark, root)
-    last = log.last()
+    store = SnapshotLog(spark, root)
+    last = store.log.last()
     if last is not None and _not_after(cutoff, last["cutoff"]):
         return {"run": last["run"], "skipped": True}
-    run = 1 if last is None else last["run"] + 1
-    new_rows = _landed(flights, None if last is None else last["cutoff"], cutoff)
-    touched = new_rows.select("snapshot_ts").distinct()
-    n_touched = touched.count()
-    if n_touched or last is None:
-        so_far = _landed(flights, None, cutoff).join(touched, "snapshot_ts", "left_semi")
-        enriched = enrich_flights(so_far, airports, aircraft, airlines)
-        keyed = enriched.withColumns({"snapshot_date": utc_day("snapshot_ts"), "snapshot_id": utc_snapshot_id("snapshot_ts")})
-        (
-            keyed.hint("rebalance", "snapshot_id")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("snapshot_date", "snapshot_id").parquet(f"{root}/data")
-        )
-    log.commit(run, "", "refresh", cutoff, 0, 0, {"snapshots": n_touched})
+    run, attempt = 1 if last is None else last["run"] + 1, store.log.new_attempt()
+    touched = store.stage_renewed(attempt, _landed(flights, None if last is None else last["cutoff"], cutoff))
+    n_touched, first, final = touched.agg(F.count("*"), F.min("snapshot_ts"), F.max("snapshot_ts")).first()
+    near = flights.where(F.col("snapshot_ts").between(F.lit(first), F.lit(final)))  # lets the scan skip files
+    so_far = _landed(near, None, cutoff).join(touched, "snapshot_ts", "left_semi")
+    store.stage(attempt, ENRICHED, enrich_flights(so_far, airports, aircraft, airlines))
+    store.commit(run, attempt, cutoff)
     return {"run": run, "snapshots": n_touched, "skipped": False}
 
 
 def read_enriched_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The refreshed table; ``schema`` is that of the enriched rows."""
-    if CommitLog(spark, root).last() is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/data").select(*schema.names)
+    return SnapshotLog(spark, root).read(ENRICHED, schema)
 
 
 # Reference SQL (DuckDB dialect): the targets after all runs.
