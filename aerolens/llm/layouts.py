@@ -38,4 +38,8 @@ LAYOUTS = [
     """<article><p main-text>L</p><div class="social"><p>M</p></div><dialog><p>M</p></dialog><p main-text>L</p><div class="menu">M</div><p main-text>N</p></article>""",
     """<nav>S</nav><article main-text><p>S.</p></article><footer>M</footer>""",
     """<header>M</header><nav>S</nav><div class="ads">L</div><footer>L</footer>""",
+    """<div class="site-branding"><p>S</p><p>M</p></div><div><h1 main-text>S</h1><p main-text>L</p><p main-text>L</p></div>
+    <ol class="commentlist"><li><p>M</p><li><p>L</p></ol><p>Copyright 2001 S. M</p>""",
+    """<div><h1 main-text>S</h1><p main-text>M</p><p main-text>L</p><p main-text>M</p></div><p>&copy; 2001 S. M</p>""",
+    """<div class="leftmenu"><p>S</p><p>M</p></div><div class="maincontent" main-text><h2>S</h2><p>L</p><p>M</p></div><div class="usercomments"><p>L</p><p>M</p></div><p>(c) 2001 M</p>""",
 ]

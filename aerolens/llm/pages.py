@@ -39,11 +39,14 @@ PURPOSES = {
     "notice": "cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe subscription signup paywall",
     "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar tabs toc search",
     "foot": "footer foot contentinfo copyright legal colophon",
-    "head": "header head masthead topbar logo",
+    "head": "header head masthead topbar logo branding tagline",
     "social": "share sharing social follow tags byline meta",
     "content": "content article post entry story body main text",
 }
 PURPOSE_OF = {word: purpose for purpose, words in PURPOSES.items() for word in words.split()}
+#: Words long enough to be recognised at either end of a run-together name such as commentlist or leftsidebar.
+LONG_WORDS = tuple(word for word in PURPOSE_OF if len(word) >= 6)
+COPYRIGHT = re.compile(r"©|\(c\) ?\d{4}|^copyright\W{0,3}(\(c\)\W?)?\d{4}", re.IGNORECASE)
 TAGS = {
     "nav": "nav", "aside": "aside", "footer": "footer", "form": "form", "button": "form", "select": "form", "fieldset": "form", "menu": "nav",
     "dialog": "dialog", "article": "article", "main": "main", "li": "list", "table": "table", "p": "paragraph", "blockquote": "paragraph",
@@ -67,7 +70,9 @@ class Block(NamedTuple):
 @lru_cache(maxsize=10_000)
 def _purpose(names: str) -> int:
     words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())
-    return sum(BIT[p] for p in {PURPOSE_OF[w] for w in words if w in PURPOSE_OF})
+    known = {w for w in words if w in PURPOSE_OF}
+    known |= {k for w in words if w not in PURPOSE_OF for k in LONG_WORDS if w.startswith(k) or w.endswith(k)}
+    return sum(BIT[p] for p in {PURPOSE_OF[w] for w in known})
 
 
 class _Blocks(HTMLParser):
@@ -143,7 +148,7 @@ class _Blocks(HTMLParser):
                 features |= BIT["ends a sentence"]
             if 2 * self.linked > len(text):
                 features |= BIT["mostly links"]
-            if "©" in text:
+            if COPYRIGHT.search(text):
                 features |= BIT["copyright sign"]
             if features & _UNWANTED and features & _ARTICLE:
                 features |= BIT["purpose against content"]

@@ -101,6 +101,21 @@ def test_main_text_of_layouts_not_trained_on(spark):
     assert got[1] == "Fish & chips\n\nOne two.\n\nThree four." and got[2] == got[3] == got[5] == ""
 
 
+def test_main_text_without_branding_comment_lists_and_copyright_lines():
+    field = pages.train(pages.labelled_pages())
+    score = lambda f: sum(w for k, w in enumerate(field.weights.tolist()) if f >> k & 1)
+    # made-up pages; a sentence about copyright inside an article stays
+    long = "The boats came back before dusk, and nobody had expected them so early. The keeper wrote it down. " * 2
+    article = ["Boats", long.strip(), "Copyright law was changed after a long debate.", long.strip()]
+    body = f"<h1>{article[0]}</h1>" + "".join(f"<p>{t}</p>" for t in article[1:])
+    for before, after in [
+        ("<div class='site-branding'><p>The Harbour</p><p>Notes from the coast, every week.</p></div>", f"<ol class='commentlist'><li><p>I liked it, thanks.</p><li><p>{long}</p></ol>"),
+        ("", "<p>Copyright 2024 The Harbour. All rights reserved.</p>"),
+        ("<div class='menubar'><a>Home</a></div>", f"<div class='usercomments'><p>{long}</p></div><div>© The Harbour</div>"),
+    ]:
+        assert pages.main_blocks(pages.page_blocks(f"{before}<div>{body}</div>{after}"), field, score) == article
+
+
 def test_purpose_is_found_late_in_a_long_class_list():
     names = " ".join(f"x{i}" for i in range(100))
     (block,) = pages.page_blocks(f'<div class="{names} comments">Nice one</div>')
