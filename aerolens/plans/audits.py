@@ -107,11 +107,11 @@ def fanout_audit(flights: DataFrame, airports: DataFrame, aircraft: DataFrame, a
 
 
 def endpoint_value_profile(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Per UTC day, role and class, the number of endpoint values."""
+    """Per UTC day, role and class, the number of endpoint values; only counts per code meet the lookup."""
     rows = with_day(distinct_flight_rows(flights, ["id", SNAP, "origin_airport_iata", "destination_airport_iata"]))
-    ends = endpoint_roles(rows, ["day"])
-    codes = _codes(airports, "iata_code").withColumn("_listed", F.lit(True))
-    ends = ends.join(codes, F.col("code") == F.col("_code"), "left")
+    ends = endpoint_roles(rows, ["day"]).groupBy("day", "role", "code").agg(F.count("*").alias("n"))
+    listed = airports.select(F.col("iata_code").alias("code")).distinct().withColumn("_listed", F.lit(True))
+    ends = ends.join(listed, "code", "left")
     c = F.col("code")
     cls = (
         F.when(c.isNull(), "null").when(c == "", "empty").when(c == "N/A", "N/A").when(c == "NaN", "NaN")
@@ -119,7 +119,7 @@ def endpoint_value_profile(flights: DataFrame, airports: DataFrame) -> DataFrame
         .when(F.lower(F.trim(c)).isin("n/a", "nan"), "other_placeholder")
         .otherwise("unlisted")
     )
-    return ends.groupBy("day", "role", cls.alias("class")).agg(F.count("*").alias("n_rows"))
+    return ends.groupBy("day", "role", cls.alias("class")).agg(F.sum("n").alias("n_rows"))
 
 
 # Reference SQL (DuckDB dialect).

@@ -17,6 +17,7 @@ from aerolens.functions.geo import haversine_km
 from aerolens.functions.timeparts import utc_day, utc_snapshot_id
 from aerolens.operators.graph import bfs_hops, connected_components, pagerank
 from aerolens.operators.sketches import heavy_hitters
+from aerolens.plans import audits as au
 from aerolens.plans import enrich as en
 from aerolens.plans import incremental as inc
 from aerolens.plans import indicators as ind
@@ -427,3 +428,16 @@ def test_estimates_stay_near_exact_counts(spark, small_dir):
     off = estimates.join(exact, ["airline_icao", "day"]).select(F.abs(F.col(count) - F.col("exact")) / F.col("exact"))
     shares = [r[0] for r in off.collect()]
     assert shares and max(shares) < 0.1
+
+
+def test_endpoint_values_by_class(spark):
+    rows = flights_df(spark, [
+        flight("a", "AAA", "N/A"), flight("a", "AAA", "N/A"), flight("b", None, " nan "),
+        flight("c", "", "ZZZ"), flight("d", "AAA", "NaN"),
+    ])
+    airports = airports_df(spark, [("AAA", "EU", "0", "0"), ("AAA", "EU", "1", "1"), ("BBB", "EU", "0", "9")])
+    got = {(r["role"], r["class"]): r["n_rows"] for r in au.endpoint_value_profile(rows, airports).collect()}
+    assert got == {
+        ("origin", "listed"): 2, ("origin", "null"): 1, ("origin", "empty"): 1, ("destination", "N/A"): 1,
+        ("destination", "other_placeholder"): 1, ("destination", "unlisted"): 1, ("destination", "NaN"): 1,
+    }
