@@ -441,3 +441,18 @@ def test_endpoint_values_by_class(spark):
         ("origin", "listed"): 2, ("origin", "null"): 1, ("origin", "empty"): 1, ("destination", "N/A"): 1,
         ("destination", "other_placeholder"): 1, ("destination", "unlisted"): 1, ("destination", "NaN"): 1,
     }
+
+
+def test_stored_rows_hold_their_airlines_and_give_the_same_results(spark, scratch):
+    """A row matched by several airlines is stored once; what is computed from it is as from a row per airline."""
+    def rows(df):
+        return Counter(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
+    fl, ap, ac, al = golden(spark)
+    fl = fl.union(flights_df(spark, [flight("f14", "AAA", "BBB", icao=None, iata="BB"), flight("f15", "AAA", "BBB", "B700", "BCG", "AA")]))
+    stored = pb.store_enriched(spark, en.enrich_packed(fl, ap, ac, al), os.path.join(scratch, "packed"))
+    wide = en.enrich_wide(fl, ap, ac, al)
+    assert stored.where("id = 'f14'").count() == 1 < wide.where("id = 'f14'").count()
+    assert rows(en.row_per_airline(stored).select(wide.columns)) == rows(wide)
+    for name, fn in ind.SEVEN_INDICATORS.items():
+        assert rows(fn(stored)) == rows(fn(wide)), name
+    assert rows(ind.models_per_airline(fl, ap, ac, al)) == rows(ind.top_models_per_airline(wide))
