@@ -19,7 +19,7 @@ from aerolens.functions.timeparts import utc_day
 from aerolens.operators.commit_log import CommitLog
 from aerolens.operators.snapshot_log import SnapshotLog
 from aerolens.operators.upsert_log import UpsertLog
-from aerolens.plans.enrich import enrich_flights
+from aerolens.plans.enrich import AIRLINE_FIELDS, enrich_packed
 from aerolens.schemas import FLIGHT_COLUMNS, FLIGHTS_SCHEMA
 
 KEY = ["id", "snapshot_ts"]
@@ -147,15 +147,20 @@ def refresh_enriched_run(
     touched = store.stage_renewed(attempt, _landed(flights, None if last is None else last["cutoff"], cutoff))
     n_touched, first, final = touched.agg(F.count("*"), F.min("snapshot_ts"), F.max("snapshot_ts")).first()
     near = flights.where(F.col("snapshot_ts").between(F.lit(first), F.lit(final)))  # lets the scan skip files
-    so_far = _landed(near, None, cutoff).join(touched, "snapshot_ts", "left_semi")
-    store.stage(attempt, ENRICHED, enrich_flights(so_far, airports, aircraft, airlines))
+    so_far = _landed(near, None, cutoff).join(F.broadcast(touched), "snapshot_ts", "left_semi")
+    store.stage(attempt, ENRICHED, enrich_packed(so_far, airports, aircraft, airlines))
     store.commit(run, attempt, cutoff)
     return {"run": run, "snapshots": n_touched, "skipped": False}
 
 
 def read_enriched_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The refreshed table; ``schema`` is that of the enriched rows."""
-    return SnapshotLog(spark, root).read(ENRICHED, schema)
+    """The refreshed table, a row per matching airline; ``schema`` is that of the enriched rows."""
+    airline = T.StructType([f for f in schema.fields if f.name in AIRLINE_FIELDS])
+    stored = T.StructType([*[f for f in schema.fields if f.name not in AIRLINE_FIELDS], T.StructField("airlines", T.ArrayType(airline))])
+    rows = SnapshotLog(spark, root).read(ENRICHED, stored)
+    return rows.withColumn("_airline", F.explode_outer("airlines")).select(
+        *[F.col(f"_airline.{f.name}" if f.name in AIRLINE_FIELDS else f.name) for f in schema.fields]
+    )
 
 
 # Reference SQL (DuckDB dialect): the targets after all runs.
