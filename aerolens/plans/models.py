@@ -9,11 +9,13 @@ well the bearing from the aircraft's position agrees with its heading.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolens.functions.codes import PLACEHOLDERS
-from aerolens.functions.geo import haversine_km, initial_bearing_deg
+from aerolens.functions.geo import haversine_km
 from aerolens.sources.flights import distinct_flight_rows
 
 HEADING_WEIGHT = 2.0
@@ -42,6 +44,50 @@ BASES = {
     "origin": ["origin_airport_iata"],
     "airline": ["airline_icao"],
 }
+ROUTE_KEYS = BASES["airline_origin"]
+#: Rows of one basis that are scored together; a hub's rows make many such blocks.
+BLOCK_ROWS = 2000
+
+
+def route_key(basis: str) -> Column:
+    """What a prediction with this basis looks up: the basis and its keys, NULL in place of those it doesn't use."""
+    keys = [F.col(k) if k in BASES.get(basis, ()) else F.lit(None).cast("string") for k in ROUTE_KEYS]
+    return F.struct(F.lit(basis).alias("basis"), *[key.alias(k) for key, k in zip(keys, ROUTE_KEYS)])
+
+
+def flown_routes(known: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per :func:`route_key`, the destinations flown in order of their codes."""
+    points, out = airport_points(airports), None
+    for basis, keys in BASES.items():
+        flown = F.struct(F.col("destination_airport_iata").alias("destination"), F.log1p("n").alias("weight"), "dlat", "dlon")
+        routes = route_counts(known, keys).join(points, "destination_airport_iata", "left").groupBy(*keys)
+        routes = routes.agg(F.array_sort(F.collect_list(flown)).alias("flown")).select(route_key(basis).alias("key"), "flown")
+        out = routes if out is None else out.unionByName(routes)
+    return out
+
+
+def best_routes(latitude, longitude, heading, weight, dlat, dlon):
+    """For every position, the index of the best route and its score; the first of equally good ones.
+
+    A route scores its weight plus HEADING_WEIGHT times the cosine between the
+    heading and the bearing to its destination; the cosine of an unknown angle counts as 0.
+    """
+    lat, lon, head = (np.radians(np.asarray(x, float))[:, None] for x in (latitude, longitude, heading))
+    to_lat, to_lon = (np.radians(np.asarray(x, float)) for x in (dlat, dlon))
+    at, score = np.empty(len(lat), np.int32), np.empty(len(lat))
+    step = max(1, 500_000 // len(to_lat))
+    for i in range(0, len(lat), step):
+        part = slice(i, i + step)
+        turn = to_lon - lon[part]
+        east = np.sin(turn) * np.cos(to_lat)
+        north = np.cos(lat[part]) * np.sin(to_lat) - np.sin(lat[part]) * np.cos(to_lat) * np.cos(turn)
+        length = np.hypot(east, north)
+        there = length == 0
+        agreement = (np.cos(head[part]) * np.where(there, 1, north) + np.sin(head[part]) * east) / np.where(there, 1, length)
+        scores = np.asarray(weight, float) + HEADING_WEIGHT * np.nan_to_num(agreement)
+        at[part] = scores.argmax(axis=1)
+        score[part] = scores.max(axis=1)
+    return at, score
 
 
 def impute_destinations(known: DataFrame, targets: DataFrame, airports: DataFrame) -> DataFrame:
@@ -49,27 +95,30 @@ def impute_destinations(known: DataFrame, targets: DataFrame, airports: DataFram
 
     ``basis`` says what the prediction rests on. It is ``none``, with a NULL
     destination, where neither the origin nor the operator has a known route.
+    Targets with the same basis are scored in blocks, so the list of its
+    routes is joined once a block and a hub's rows spread over all tasks.
     """
-    points = airport_points(airports)
-    out = targets.drop("destination_airport_iata").withColumn(
-        "_best", F.lit(None).cast("struct<cost:double, destination:string, basis:string>")
-    )
+    rows = targets.select("id", "snapshot_ts", *ROUTE_KEYS, "latitude", "longitude", F.when(F.col("on_ground") == 0, F.col("heading")).alias("heading"))
     for basis, keys in BASES.items():
-        flown = F.struct(F.col("destination_airport_iata").alias("destination"), "n", "dlat", "dlon")
-        routes = route_counts(known, keys).join(points, "destination_airport_iata", "left")
-        out = out.join(routes.groupBy(*keys).agg(F.collect_list(flown).alias("_flown")), keys, "left")
-
-        def judged(route):
-            bearing = initial_bearing_deg(F.col("latitude"), F.col("longitude"), route["dlat"], route["dlon"])
-            agreement = F.when(F.col("on_ground") == 0, F.cos(F.radians(F.col("heading") - bearing)))
-            score = F.log1p(route["n"]) + HEADING_WEIGHT * F.coalesce(agreement, F.lit(0.0))
-            return F.struct((-score).alias("cost"), route["destination"].alias("destination"), F.lit(basis).alias("basis"))
-
-        out = out.withColumn("_best", F.coalesce("_best", F.array_min(F.transform("_flown", judged)))).drop("_flown")
-    return out.select(
-        "id", "snapshot_ts", "airline_icao", "origin_airport_iata",
-        F.col("_best.destination").alias("predicted_destination_iata"), (-F.col("_best.cost")).alias("score"),
-        F.coalesce("_best.basis", F.lit("none")).alias("basis"),
+        rows = rows.join(known.select(*keys).dropna().distinct().withColumn(f"_by_{basis}", F.lit(True)), keys, "left")
+    key = F.coalesce(*[F.when(F.col(f"_by_{basis}"), route_key(basis)) for basis in BASES], route_key("none"))
+    row = F.struct("id", "snapshot_ts", *ROUTE_KEYS, "latitude", "longitude", "heading")
+    rows = rows.select(key.alias("key"), row.alias("row"))
+    sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    block = F.pmod(F.xxhash64("row"), "blocks").alias("block")
+    blocks = rows.join(sizes, "key").groupBy("key", block).agg(F.collect_list("row").alias("rows"))
+    met = blocks.join(flown_routes(known, airports), "key", "left")
+
+    @F.pandas_udf("at array<int>, score array<double>")
+    def best(latitude: pd.Series, longitude: pd.Series, heading: pd.Series, weight: pd.Series, dlat: pd.Series, dlon: pd.Series) -> pd.DataFrame:
+        columns = zip(latitude, longitude, heading, weight, dlat, dlon)
+        return pd.DataFrame([(None, None) if c[3] is None else best_routes(*c) for c in columns], columns=["at", "score"])
+
+    found = met.withColumn("best", best("rows.latitude", "rows.longitude", "rows.heading", "flown.weight", "flown.dlat", "flown.dlon"))
+    each = found.select("key.basis", F.col("flown.destination").alias("codes"), "best", F.posexplode("rows").alias("i", "row"))
+    return each.select(
+        "row.id", "row.snapshot_ts", *[f"row.{k}" for k in ROUTE_KEYS],
+        F.get("codes", F.get("best.at", F.col("i"))).alias("predicted_destination_iata"), F.get("best.score", F.col("i")).alias("score"), "basis",
     )
 
 
