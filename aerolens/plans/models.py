@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolens.config import new_work_dir
 from aerolens.functions.codes import PLACEHOLDERS
 from aerolens.functions.geo import haversine_km
 from aerolens.sources.flights import distinct_flight_rows
@@ -145,12 +146,12 @@ def track_rows(flights: DataFrame, airports: DataFrame) -> DataFrame:
     A feature that is unknown, such as the distance to an unlisted
     destination, counts as 0; ``route_known`` tells the two cases apart.
     """
-    rows = distinct_flight_rows(flights, [
+    rows = distinct_flight_rows(flights.where("id is not null").repartition("id"), [
         "id", "snapshot_ts", "destination_airport_iata", "on_ground", "latitude", "longitude",
         "ground_speed", "altitude", "vertical_speed",
     ])
-    last = rows.groupBy("id").agg(F.max("snapshot_ts").alias("last_seen"))
-    air = rows.where(F.col("on_ground") == 0).join(last, "id").join(airport_points(airports), "destination_airport_iata", "left")
+    rows = rows.withColumn("last_seen", F.max("snapshot_ts").over(Window.partitionBy("id")))
+    air = rows.where(F.col("on_ground") == 0).join(airport_points(airports), "destination_airport_iata", "left")
     dist = haversine_km("latitude", "longitude", "dlat", "dlon")
     speed_kmh = F.greatest(F.col("ground_speed") * F.lit(1.852), F.lit(100.0))
     return air.withColumns({
@@ -176,13 +177,17 @@ def remaining_time_estimate(flights: DataFrame, airports: DataFrame, finished_ma
 
     Tracks whose last report is more than ``finished_margin_minutes`` before
     the newest snapshot are finished and train the model. Without any, no
-    estimate can be made and the result is empty.
+    estimate can be made and the result is empty. The features are written
+    once to the shared folder; fitting and estimating read them from there.
     """
-    rows = track_rows(flights, airports)
+    spark, features = flights.sparkSession, track_rows(flights, airports).select("id", "snapshot_ts", "last_seen", "minutes_left", *REMAINING_FEATURES)
+    target = new_work_dir(spark, "track_features")
+    features.write.parquet(target)
+    rows = spark.read.schema(features.schema).parquet(target)
     newest = flights.agg(F.max("snapshot_ts")).first()[0]
     finished = rows.where(F.col("last_seen") < F.lit(newest) - F.expr(f"INTERVAL {int(finished_margin_minutes)} MINUTES"))
     if newest is None or finished.isEmpty():
-        return flights.sparkSession.createDataFrame([], "id STRING, snapshot_ts TIMESTAMP, remaining_minutes_est DOUBLE")
+        return spark.createDataFrame([], "id STRING, snapshot_ts TIMESTAMP, remaining_minutes_est DOUBLE")
     assembler, model = fit_remaining_time(finished)
     scored = model.transform(assembler.transform(rows))
     return scored.select("id", "snapshot_ts", F.greatest(F.col("prediction"), F.lit(0.0)).alias("remaining_minutes_est"))

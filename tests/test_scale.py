@@ -7,6 +7,11 @@ import pytest
 from aerolens.plans import models as md
 
 from builders import airports_df, flight, flights_df
+from test_trips import leg
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_destinations_of_a_hub_are_scored_in_blocks(spark, monkeypatch):
@@ -30,3 +35,10 @@ def test_destinations_of_a_hub_are_scored_in_blocks(spark, monkeypatch):
     for h in range(0, 360, 15):
         best = max(sorted(flown), key=lambda c: score(c, h))
         assert (found[f"t{h}"].predicted_destination_iata, found[f"t{h}"].score) == (best, pytest.approx(score(best, h)))
+
+
+def test_estimates_read_the_stored_features(spark):
+    places = airports_df(spark, [("AAA", "EU", "0", "0"), ("BBB", "EU", "0", "50")])
+    rows = [r for i in range(5) for r in leg(f"f{i}", "AAA", "BBB", i * 10, 60 + i * 20)] + leg("now", "AAA", "BBB", 480, 500)
+    found = md.remaining_time_estimate(flights_df(spark, rows), places)
+    assert found.count() == 12 and "Exchange" not in plan_of(found)
