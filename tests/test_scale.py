@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from aerolens.plans import connections as cn
 from aerolens.plans import models as md
 
 from builders import airports_df, flight, flights_df
@@ -37,6 +38,15 @@ def test_destinations_of_a_hub_are_scored_in_blocks(spark, monkeypatch):
         assert (found[f"t{h}"].predicted_destination_iata, found[f"t{h}"].score) == (best, pytest.approx(score(best, h)))
 
 
+def test_a_busy_hour_of_a_hub_is_dealt_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(cn, "ARRIVALS_TOGETHER", 2)
+    places = airports_df(spark, [(c, "EU", "0", "0") for c in ("AAA", "BBB", "CCC", "HUB")])
+    rows = [r for i in range(7) for r in leg(f"in{i}", "AAA" if i % 2 else "BBB", "HUB", i, 60)]
+    rows += [r for i in range(3) for r in leg(f"out{i}", "HUB", "CCC", 130 + i, 200 + i)]
+    found = {tuple(r) for r in cn.one_stop_connections(flights_df(spark, rows), places).collect()}
+    assert found == {("AAA", "CCC", "HUB", 195.0, 9), ("BBB", "CCC", "HUB", 194.0, 12)}
+
+
 def test_estimates_read_the_stored_features(spark):
     places = airports_df(spark, [("AAA", "EU", "0", "0"), ("BBB", "EU", "0", "50")])
     rows = [r for i in range(5) for r in leg(f"f{i}", "AAA", "BBB", i * 10, 60 + i * 20)] + leg("now", "AAA", "BBB", 480, 500)
