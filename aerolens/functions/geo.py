@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,16 +52,30 @@ def cube_cell(lat, lon, side_km: float, radius_km: float = EARTH_RADIUS_KM) -> C
     their numbers differ by one of :func:`adjacent_cubes`. This holds at the
     poles and across the 180° meridian, where grids of degrees need special cases.
     """
-    phi, lam = F.radians(_col(lat)), F.radians(_col(lon))
-    axes = (F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi))
-    x, y, z = (F.floor(a * F.lit(radius_km / side_km)) + _AXIS // 2 for a in axes)
+    x, y, z = (F.floor(a) + _AXIS // 2 for a in _cube_axes(lat, lon, side_km, radius_km))
     return (x * _AXIS + y) * _AXIS + z
 
 
-def adjacent_cubes(half: bool = False) -> list[int]:
-    """Differences between a cube's number and those of its 26 neighbours and itself.
+def _cube_axes(lat, lon, side_km: float, radius_km: float) -> list[Column]:
+    """Place of a point along the three axes, in cube sides."""
+    phi, lam = F.radians(_col(lat)), F.radians(_col(lon))
+    return [a * F.lit(radius_km / side_km) for a in (F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi))]
+
+
+def cubes_within(lat, lon, within_km: float, side_km: float, radius_km: float = EARTH_RADIUS_KM) -> Column:
+    """Differences from a point's cube to itself and to the adjacent cubes that may hold points ``within_km`` of it.
 
-    With ``half``, only one of each opposite two: pairs of points then meet once.
+    Only one of each opposite two differences is used: pairs of points then meet once.
     """
-    steps = [(x * _AXIS + y) * _AXIS + z for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)]
-    return [s for s in steps if s >= 0] if half else steps
+    places, reach = [a - F.floor(a) for a in _cube_axes(lat, lon, side_km, radius_km)], within_km / side_km * (1 + 1e-6)
+    near = {-1: lambda p: p <= reach, 0: lambda p: F.lit(True), 1: lambda p: p >= 1 - reach}
+    steps = []
+    for x, y, z in itertools.product((-1, 0, 1), repeat=3):
+        if (step := (x * _AXIS + y) * _AXIS + z) >= 0:
+            steps.append(F.when(near[x](places[0]) & near[y](places[1]) & near[z](places[2]), F.lit(step).cast("long")))
+    return F.array_compact(F.array(*steps))
+
+
+def adjacent_cubes() -> list[int]:
+    """Differences between a cube's number and those of its 26 neighbours and itself."""
+    return [(x * _AXIS + y) * _AXIS + z for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)]

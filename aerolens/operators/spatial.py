@@ -7,22 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.functions.geo import EARTH_RADIUS_KM, adjacent_cubes, cube_cell, haversine_km
+from aerolens.functions.geo import EARTH_RADIUS_KM, adjacent_cubes, cube_cell, cubes_within, haversine_km
 
 #: Cube sides tried in turn by :func:`with_nearest`. The last cubes are wider than the sphere, so every place is adjacent.
 SEARCH_SIDES_KM = (50.0, 250.0, 1500.0, 2.1 * EARTH_RADIUS_KM)
 
+#: Side of a cell in :func:`close_pairs`, in search distances: wider cells need fewer copies of a row and more comparisons.
+CELL_WIDTHS = 2
+
 
 def close_pairs(points: DataFrame, group: str, key: str, lat: str, lon: str, within_km: float, keep: Sequence[str]) -> DataFrame:
     """Pairs of rows of one ``group`` less than ``within_km`` apart, each pair once.
 
     Returns ``group``, ``distance_km`` and, with suffixes ``_a`` and ``_b``,
     ``key`` and the columns ``keep``; ``key_a`` is the smaller key. Rows meet by
-    equality of group and grid cell, so only neighbours are compared.
+    equality of group and grid cell, so only neighbours are compared. A row is
+    copied only to cells that are near enough to hold a partner.
     """
-    here = points.select(group, cube_cell(lat, lon, within_km).alias("_cell"), F.struct(key, lat, lon, *keep).alias("p"))
-    steps = F.array(*[F.lit(s).cast("long") for s in adjacent_cubes(half=True)])
-    around = here.select(group, F.explode(steps).alias("_step"), "_cell", F.col("p").alias("q"))
+    side = CELL_WIDTHS * within_km
+    here = points.select(group, cube_cell(lat, lon, side).alias("_cell"), F.struct(key, lat, lon, *keep).alias("p"))
+    around = here.select(group, F.explode(cubes_within(f"p.{lat}", f"p.{lon}", within_km, side)).alias("_step"), "_cell", F.col("p").alias("q"))
     around = around.select(group, (F.col("_cell") + F.col("_step")).alias("_cell"), "_step", "q")
     once = (F.col("_step") != 0) & (F.col(f"p.{key}") != F.col(f"q.{key}")) | (F.col(f"p.{key}") < F.col(f"q.{key}"))
     ordered = F.col(f"p.{key}") < F.col(f"q.{key}")

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from aerolens.functions.geo import cubes_within
 from aerolens.plans import connections as cn
 from aerolens.plans import models as md
 
@@ -52,3 +53,9 @@ def test_estimates_read_the_stored_features(spark):
     rows = [r for i in range(5) for r in leg(f"f{i}", "AAA", "BBB", i * 10, 60 + i * 20)] + leg("now", "AAA", "BBB", 480, 500)
     found = md.remaining_time_estimate(flights_df(spark, rows), places)
     assert found.count() == 12 and "Exchange" not in plan_of(found)
+
+
+def test_positions_are_copied_only_to_cells_within_reach(spark):
+    points = spark.range(2000).selectExpr("rand(1) * 180 - 90 AS lat", "rand(2) * 360 - 180 AS lon")
+    copies = points.select(cubes_within("lat", "lon", 10.0, 20.0).alias("c")).selectExpr("avg(size(c))", "min(size(c))").first()
+    assert copies[0] < 5.5 and copies[1] >= 1
