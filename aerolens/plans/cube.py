@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolens.functions.timeparts import utc_day
@@ -33,21 +33,26 @@ def traffic_cube(flights: DataFrame, airports: DataFrame, aircraft: DataFrame, a
     and once in each total. Its rows of a day shrink to their distinct codes
     before any lookup, and lookups bring sets of values instead of rows. All
     rows of a flight stay in one task, so exact distinct counts cost one
-    shuffle of narrow rows and one of partial sums.
+    shuffle of narrow rows and one of partial sums. A flight that keeps its
+    codes all day is in each of its groups once, so only flights that change
+    them are remembered group by group.
     """
     codes = ["origin_airport_iata", "aircraft_code", "airline_icao", "airline_iata"]
     rows = clean_flights(flights).select("id", utc_day("snapshot_ts").alias("day"), (F.coalesce("on_ground", F.lit(1)) == 0).alias("airborne"), *codes)
-    rows = rows.repartition("id").groupBy("id", "day", *codes).agg(F.max("airborne").alias("airborne"))
+    parts = int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(parts, "id").groupBy("id", "day", *codes).agg(F.max("airborne").alias("airborne"))
+    rows = rows.withColumn("alone", F.count("*").over(Window.partitionBy("id", "day")) == 1)
     continents = airports.withColumnRenamed("iata_code", "origin_airport_iata")
     rows = rows.join(_values_by_code(continents, "origin_airport_iata", "continent", "_continents"), "origin_airport_iata", "left")
     rows = rows.join(_values_by_code(aircraft, "aircraft_code", "manufacturer", "_makers"), "aircraft_code", "left")
     for code in ("airline_icao", "airline_iata"):
         rows = rows.join(_values_by_code(airlines, code, "airline_country", f"_by_{code}"), code, "left")
-    cells = rows.select("id", "day", "airborne", F.explode(_with_total("_continents")).alias("continent_code"), "_makers", "_by_airline_icao", "_by_airline_iata")
-    cells = cells.select("id", "day", "airborne", "continent_code", F.explode(_with_total("_by_airline_icao", "_by_airline_iata")).alias("country"), "_makers")
-    cells = cells.select("id", "day", "airborne", "continent_code", "country", F.explode(_with_total("_makers")).alias("manufacturer"))
-    per_flight = cells.groupBy("id", "day", *DIMENSIONS).agg(F.max("airborne").alias("airborne"))
-    counts = per_flight.groupBy("day", *DIMENSIONS).agg(F.count("*").alias("n_flights"), F.count_if("airborne").alias("n_airborne"))
+    cells = rows.select("id", "day", "airborne", "alone", F.explode(_with_total("_continents")).alias("continent_code"), "_makers", "_by_airline_icao", "_by_airline_iata")
+    cells = cells.select("id", "day", "airborne", "alone", "continent_code", F.explode(_with_total("_by_airline_icao", "_by_airline_iata")).alias("country"), "_makers")
+    cells = cells.select("id", "day", "airborne", "alone", "continent_code", "country", F.explode(_with_total("_makers")).alias("manufacturer"))
+    changed = cells.where("not alone").groupBy("id", "day", *DIMENSIONS).agg(F.max("airborne").alias("airborne"))
+    once = cells.where("alone").select(changed.columns).unionByName(changed)
+    counts = once.groupBy("day", *DIMENSIONS).agg(F.count("*").alias("n_flights"), F.count_if("airborne").alias("n_airborne"))
     return counts.select("day", *[F.col(f"{d}.value").alias(d) for d in DIMENSIONS], "n_flights", "n_airborne")
 
 

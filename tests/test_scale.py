@@ -6,10 +6,13 @@ import pytest
 
 from aerolens.functions.geo import cubes_within
 from aerolens.plans import connections as cn
+from aerolens.plans import cube as cu
 from aerolens.plans import models as md
 
-from builders import airports_df, flight, flights_df
-from test_trips import leg
+from builders import airports_df, flight, flights_df, golden
+from test_proximity import duck_flights
+from test_trips import at, leg
+from helpers import assert_same_rows
 
 
 def plan_of(df):
@@ -55,6 +58,23 @@ def test_estimates_read_the_stored_features(spark):
     assert found.count() == 12 and "Exchange" not in plan_of(found)
 
 
+def test_a_flight_that_changes_its_codes_counts_once(spark, small_dir):
+    flights, *lookups = golden(spark)
+    changed = flights_df(spark, [flight("f01", "CCC", "BBB", "B700", "BET", "BB", snapshot=at(10), on_ground=1), flight("f05", "CCC", "DDD", "A200", "BET", "BB", snapshot=at(20))])
+    flights = flights.union(changed)
+    con = duck_flights(flights, small_dir)
+    airports, aircraft, airlines = (t.toPandas() for t in lookups)
+    airports = airports.astype({"latitude_deg": str, "longitude_deg": str})
+    aircraft = aircraft.rename(columns={"aircraft_code": "icao_code"})
+    airlines = airlines.rename(columns={"airline_name": "name", "airline_iata": "iata", "airline_icao": "icao", "airline_country": "country"}).assign(active="Y")
+    for name, table in {"airports": airports, "aircraft": aircraft, "airlines": airlines}.items():
+        con.register(f"{name}_rows", table)
+        con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {name}_rows")
+    cube = cu.traffic_cube(flights, *lookups)
+    assert_same_rows(cube, con.execute(cu.TRAFFIC_CUBE_SQL).df())
+    assert "REPARTITION_BY_NUM" in plan_of(cube)
+
+
 def test_positions_are_copied_only_to_cells_within_reach(spark):
     points = spark.range(2000).selectExpr("rand(1) * 180 - 90 AS lat", "rand(2) * 360 - 180 AS lon")
     copies = points.select(cubes_within("lat", "lon", 10.0, 20.0).alias("c")).selectExpr("avg(size(c))", "min(size(c))").first()
