@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolens.operators.joins import match_count
 from aerolens.operators.ranking import (
     max_with_ties,
     rank_within_group,
@@ -196,13 +197,28 @@ def airport_imbalance(enriched: DataFrame, include_one_sided: bool = False) -> D
     return top.select(SNAP, "airport_iata", "difference")
 
 
-def fleet_usage(enriched: DataFrame) -> DataFrame:
-    """Over the whole period, rows, distinct flights and airborne rows per airline and model."""
-    rows = enriched.where(F.col("airline_name").isNotNull() & F.col("aircraft_name").isNotNull())
-    return rows.groupBy("airline_name", "aircraft_name").agg(
-        F.count("*").alias("n_rows"),
-        F.countDistinct("id").alias("n_flights"),
-        F.count(F.when(F.col("on_ground") == 0, 1)).alias("n_airborne_rows"),
+def fleet_usage(flights: DataFrame, airports: DataFrame, aircraft: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Over the whole period, enriched rows, distinct flights and airborne rows per airline and model.
+
+    All rows of a flight lie in one partition and are counted by their codes
+    before airlines multiply them, so a task holds a few counts per flight
+    and no row is moved after its airlines are known.
+    """
+    parts = int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = prepared_flights(flights.repartition(parts, "id")).groupBy("id", *CODES, "aircraft_code", "origin_airport_iata", "destination_airport_iata").agg(
+        F.count("*").alias("n"), F.count_if(F.col("on_ground") == 0).alias("n_airborne")
+    )
+    for end in ("origin_airport_iata", "destination_airport_iata"):
+        rows = match_count(rows, airports, end, "iata_code", "_same").withColumns({
+            c: F.col(c) * F.greatest("_same", F.lit(1)) for c in ("n", "n_airborne")
+        }).drop("_same")
+    models = with_aircraft(rows, aircraft).where("aircraft_name is not null").groupBy("id", *CODES, "aircraft_name").agg(
+        F.sum("n").alias("n"), F.sum("n_airborne").alias("n_airborne")
+    )
+    named = packed_airlines(models, airlines).select("id", F.explode("airlines.airline_name").alias("airline_name"), "aircraft_name", "n", "n_airborne")
+    flown = named.where("airline_name is not null").groupBy("id", "airline_name", "aircraft_name").agg(F.sum("n").alias("n"), F.sum("n_airborne").alias("n_airborne"))
+    return flown.groupBy("airline_name", "aircraft_name").agg(
+        F.sum("n").alias("n_rows"), F.count("id").alias("n_flights"), F.sum("n_airborne").alias("n_airborne_rows")
     )
 
 

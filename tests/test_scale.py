@@ -7,6 +7,7 @@ import pytest
 from aerolens.functions.geo import cubes_within
 from aerolens.plans import connections as cn
 from aerolens.plans import cube as cu
+from aerolens.plans import indicators as ind
 from aerolens.plans import models as md
 
 from builders import airports_df, flight, flights_df, golden
@@ -70,9 +71,10 @@ def test_a_flight_that_changes_its_codes_counts_once(spark, small_dir):
     for name, table in {"airports": airports, "aircraft": aircraft, "airlines": airlines}.items():
         con.register(f"{name}_rows", table)
         con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {name}_rows")
-    cube = cu.traffic_cube(flights, *lookups)
+    cube, fleet = cu.traffic_cube(flights, *lookups), ind.fleet_usage(flights, *lookups)
     assert_same_rows(cube, con.execute(cu.TRAFFIC_CUBE_SQL).df())
-    assert "REPARTITION_BY_NUM" in plan_of(cube)
+    assert_same_rows(fleet, con.execute(ind.FLEET_USAGE_SQL).df())
+    assert "REPARTITION_BY_NUM" in plan_of(cube) and "REPARTITION_BY_NUM" in plan_of(fleet)
 
 
 def test_positions_are_copied_only_to_cells_within_reach(spark):
