@@ -41,7 +41,7 @@ class CompactedZone:
         """Add a delivery to the zone, also to snapshots it already has; every row needs a ``snapshot_ts``."""
         attempt = self.log.new_attempt()
         path = self._delivery(attempt)
-        write_raw_zone(rows, path)
+        write_raw_zone(rows, path, compression="gzip")
         self._made.add(path)
         days = self._fingerprints(read_raw_zone(self.spark, path, schema=self.schema))
         if None in days:
@@ -59,7 +59,7 @@ class CompactedZone:
         before = self._fingerprints(rows)
         attempt = self.log.new_attempt()
         files = self.spark.createDataFrame([(d, -(-n // self.rows_per_file)) for d, (n, _) in before.items()], "tech_day string, files long")
-        dealt = rows.withColumn("file", F.monotonically_increasing_id()).join(files, "tech_day").withColumn("file", F.col("file") % F.col("files"))
+        dealt = rows.withColumn("file", F.monotonically_increasing_id()).join(F.broadcast(files), "tech_day").withColumn("file", F.col("file") % F.col("files"))
         placed = dealt.repartition("tech_day", "file").sortWithinPartitions("tech_day", "snapshot_ts").drop("file", "files")
         placed.write.partitionBy("tech_day").parquet(f"{self.root}/merged/{attempt}")
         self._made |= {self._merged_day(attempt, d) for d in days}

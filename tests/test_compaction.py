@@ -62,3 +62,10 @@ def test_merge_refuses_changed_rows(spark, scratch):
     with pytest.raises(RuntimeError, match="2026-03-02"):
         zone.merge()
     assert len(zone._state()[1]) == 1
+
+
+def test_deliveries_are_stored_compressed(spark, scratch):
+    zone = CompactedZone(spark, f"{scratch}/zone")
+    zone.archive(flights_df(spark, [flight("a", "AAA", "BBB"), flight("b", "AAA", "BBB", snapshot=SNAP + DAY)]))
+    files = [f for _, _, names in os.walk(f"{scratch}/zone/deliveries") for f in names if f.startswith("part-")]
+    assert len(files) == 2 and all(f.endswith(".csv.gz") for f in files)
