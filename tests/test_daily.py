@@ -1,6 +1,7 @@
 """Daily runs in one workspace: late rows renew their snapshot, refused and stopped runs change nothing."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,15 @@ def test_runs_renew_only_snapshots_that_got_rows(spark, scratch):
     assert dl.run_day(spark, flights, *lookups, first, scratch) == [] and published(spark, scratch) == after
 
 
+def test_archived_snapshots_of_a_day_share_files(spark, scratch):
+    flights, lookups = two_days(spark)
+    for day in dl.landing_days(flights):
+        dl.run_day(spark, flights, *lookups, day, scratch)
+    days = sorted(Path(scratch, "raw_zone").glob("landed_on=*/*/*/tech_day=*"))
+    assert [(d.parts[-4][-2:], d.name[-2:]) for d in days] == [("02", "02"), ("03", "02"), ("03", "03")]
+    assert all(list(d.glob("*.csv")) and not list(d.glob("snapshot_id=*")) for d in days)
+
+
 def test_a_refused_run_publishes_nothing_and_goes_on_where_it_stopped(spark, scratch, monkeypatch):
     flights, lookups = two_days(spark)
     first, second = dl.landing_days(flights)
