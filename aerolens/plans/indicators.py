@@ -36,6 +36,8 @@ from aerolens.sources.lookups import continent_name
 
 SNAP = "snapshot_ts"
 CODES = ["airline_icao", "airline_iata"]
+#: Flight rows whose airlines and models one task counts: with about ten airlines a row, their groups fit in its memory.
+ROWS_TOGETHER = 50_000
 
 
 def _weight(enriched: DataFrame) -> Column:
@@ -111,23 +113,25 @@ def top_aircraft_model(enriched: DataFrame) -> DataFrame:
 def top_models_per_airline(enriched: DataFrame, k: int = 3) -> DataFrame:
     """Per snapshot and airline name, its ``k`` most used models, grounded rows included."""
     if "airlines" in enriched.columns:
-        return models_by_codes(enriched, enriched.select(*CODES, "airlines").distinct(), k)
+        return models_by_codes(enriched, enriched.select(*CODES, "airlines").distinct(), enriched.count(), k)
     rows = enriched.where(F.col("airline_name").isNotNull() & F.col("aircraft_name").isNotNull())
     counts = rows.groupBy(SNAP, "airline_name", "aircraft_name").agg(F.count("*").alias("number_of_flights"))
     top = top_k_per_group(counts, [SNAP, "airline_name"], "number_of_flights", "aircraft_name", k)
     return top.select(SNAP, "airline_name", "aircraft_name", "number_of_flights")
 
 
-def models_by_codes(rows: DataFrame, known: DataFrame, k: int = 3) -> DataFrame:
+def models_by_codes(rows: DataFrame, known: DataFrame, n_flights: int, k: int = 3) -> DataFrame:
     """:func:`top_models_per_airline` of rows that airlines have not multiplied.
 
     ``known`` has the ``airlines`` of every pair of airline codes. Rows are
     counted by their codes, and the counts of a snapshot are gathered before
     airlines multiply them, so what moves doesn't grow with the matches. A
-    snapshot has at most one count for each pair of codes and model.
+    snapshot has at most one count for each pair of codes and model. The more
+    flight rows (``n_flights``) there are, the more tasks share the snapshots,
+    so that the multiplied counts needn't go to disk.
     """
     counts = rows.where(F.col("aircraft_name").isNotNull()).groupBy(SNAP, *CODES, "aircraft_name").agg(F.count("*").alias("n"))
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(n_flights / ROWS_TOGETHER))
     pairs = known.select(*[F.col(c).alias(f"_{c}") for c in CODES], F.col("airlines.airline_name").alias("_names"))
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in CODES]
     named = counts.repartition(parts, SNAP).join(F.broadcast(pairs), same).select(SNAP, "aircraft_name", "n", F.explode("_names").alias("airline_name"))
@@ -139,7 +143,7 @@ def models_by_codes(rows: DataFrame, known: DataFrame, k: int = 3) -> DataFrame:
 def models_per_airline(flights: DataFrame, airports: DataFrame, aircraft: DataFrame, airlines: DataFrame) -> DataFrame:
     """:func:`top_models_per_airline` from the flight rows themselves."""
     rows = with_aircraft(with_airports(prepared_flights(flights), airports), aircraft)
-    return models_by_codes(rows, packed_airlines(flights.select(*CODES).distinct(), airlines))
+    return models_by_codes(rows, packed_airlines(flights.select(*CODES).distinct(), airlines), flights.count())
 
 
 def top_manufacturer(enriched: DataFrame) -> DataFrame:

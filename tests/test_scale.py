@@ -77,6 +77,15 @@ def test_a_flight_that_changes_its_codes_counts_once(spark, small_dir):
     assert "REPARTITION_BY_NUM" in plan_of(cube) and "REPARTITION_BY_NUM" in plan_of(fleet)
 
 
+def test_many_flights_are_counted_by_more_tasks(spark, monkeypatch):
+    flights, *lookups = golden(spark)
+    want = sorted(map(str, ind.models_per_airline(flights, *lookups).collect()))
+    monkeypatch.setattr(ind, "ROWS_TOGETHER", 0.5)
+    dealt = ind.models_per_airline(flights, *lookups)
+    assert f", {2 * flights.count()}), REPARTITION_BY_NUM" in plan_of(dealt)
+    assert sorted(map(str, dealt.collect())) == want
+
+
 def test_positions_are_copied_only_to_cells_within_reach(spark):
     points = spark.range(2000).selectExpr("rand(1) * 180 - 90 AS lat", "rand(2) * 360 - 180 AS lon")
     copies = points.select(cubes_within("lat", "lon", 10.0, 20.0).alias("c")).selectExpr("avg(size(c))", "min(size(c))").first()
